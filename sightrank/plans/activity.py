@@ -27,7 +27,7 @@ def hourly_detection_volume(spark: SparkSession, folder: str) -> DataFrame:
     One pass: every row is flagged as the survivor of its (location, id) or
     not, and both counts come from the same aggregation.
     """
-    rows = read_detections(spark, folder)
+    rows = read_detections(spark, folder).repartition(*DETECTION_KEY)
     w = Window.partitionBy(*DETECTION_KEY).orderBy(*survivor_order())
     flagged = rows.select(
         LOCATION_ID,
