@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 
-def smallest_per_group(df: DataFrame, group: str, score: Column, tie: Sequence[str], quota: DataFrame,
-                       quota_col: str = "__quota") -> DataFrame:
-    """Rows of ``df`` with the ``quota`` smallest scores of their group.
+def smallest_per_group(df: DataFrame, group: str, score: Column, tie: Sequence[str],
+                       quota: Callable[[Column], Column]) -> DataFrame:
+    """Rows of ``df`` with the ``quota(group size)`` smallest scores of their group.
 
     ``score`` is a bigint spread evenly over its range (a hash).  A histogram
-    over its top 16 bits per group locates the bucket holding the cut; rows
-    of lower buckets are kept outright, and only the rows of the cut bucket,
-    about 1/65536 of a group, are ranked.  ``quota`` holds (group, quota).
+    over its top 16 bits per group gives the group sizes and locates the
+    bucket holding the cut; rows of lower buckets are kept outright, and only
+    the rows of the cut bucket, about 1/65536 of a group, are ranked.
     """
+    quota_col = "__quota"
     scored = df.withColumn("__score", score).withColumn("__bucket", F.shiftright("__score", 48))
     hist = scored.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__in_bucket"))
     upto = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.join(quota, group).withColumn("__upto", F.sum("__in_bucket").over(upto))
+    whole = Window.partitionBy(group)
+    hist = hist.withColumn("__upto", F.sum("__in_bucket").over(upto)).withColumn(
+        quota_col, quota(F.sum("__in_bucket").over(whole)).cast("bigint"))
     reached = F.when(F.col("__upto") >= F.col(quota_col),
                      F.struct("__bucket", "__upto", "__in_bucket", quota_col))
     cut = hist.groupBy(group).agg(F.min(reached).alias("__c")).select(

@@ -68,9 +68,9 @@ def stratified_detection_sample(spark: SparkSession, folder: str, seed: int = SA
     scores.  The selection never sorts a whole location in one task.
     """
     surv = dedup.dedup_detections(read_detections(spark, folder))
-    quota = surv.groupBy(LOCATION_ID).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(100)).cast("bigint").alias("__quota")
-    )
+    def quota(size):
+        return F.ceil(size / F.lit(100))
+
     score = F.xxhash64(F.lit(seed), F.col(LOCATION_ID), F.col(DETECTION_ID))
     sample = smallest_per_group(surv, LOCATION_ID, score, [DETECTION_ID], quota)
     return sample.select(LOCATION_ID, DETECTION_ID, CAMERA_ID, ITEM, DETECTED_AT)

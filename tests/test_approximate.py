@@ -90,6 +90,8 @@ def test_sample_quota_covering_whole_group(spark):
     from sightrank.operators.sampling import smallest_per_group
 
     df = spark.createDataFrame([(1, i) for i in range(5)] + [(2, i) for i in range(50)], "g long, i long")
-    quota = spark.createDataFrame([(1, 5), (2, 7)], "g long, __quota long")
+    def quota(size):
+        return F.when(size == 5, F.lit(5)).otherwise(F.lit(7))
+
     got = smallest_per_group(df, "g", F.xxhash64("i"), ["i"], quota).groupBy("g").count().collect()
     assert {r.g: r["count"] for r in got} == {1: 5, 2: 7}
