@@ -16,16 +16,15 @@ _RN = "__survivor_rn"
 def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep, for every key, the row that comes first in ``order``.
 
-    The rows are hash-partitioned on ``keys`` first, so the one sort the
-    window needs runs after the shuffle in every reducer, rather than as an
-    extra map-side sort in the scan tasks (which a partial window limit
-    would add; measured slower, and serial when an input file is one row
-    group).  The order must be total over the rows of a key for the
-    survivor to be deterministic.
+    The filter sits directly on ``row_number``, so Catalyst plans a partial
+    ``WindowGroupLimit`` in every map task: each task sends at most one row
+    per key into the hash shuffle on ``keys``.  However many copies of one
+    key exist, its reducer receives at most one row per map task.  The order
+    must be total over the rows of a key for the survivor to be
+    deterministic.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    spread = df.repartition(*keys)
-    return spread.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
+    return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
 def dedup_detections(detections: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import MS_PER_DAY, ms_to_day, ms_to_hour_start, survivor_order
+from ..functions.columns import MS_PER_DAY, ms_to_hour_start
 from ..operators import dedup
 from ..operators.sessions import gap_sessions
-from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_KEY, LOCATION_ID
+from ..schemas import CAMERA_ID, DETECTED_AT, LOCATION_ID
 from ..sources.tables import read_detections
 from .sql import SURVIVORS_CTE
 
@@ -24,20 +24,19 @@ SESSION_GAP_MS = 1_800_000
 def hourly_detection_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows and deduplicated detections per (location, UTC hour).
 
-    One pass: every row is flagged as the survivor of its (location, id) or
-    not, and both counts come from the same aggregation.
+    Both counts aggregate partially in the map tasks (the dedup keeps at
+    most one row per detection per task), so repeated copies of a detection
+    never reach one reducer; the two small results are joined on
+    (location, hour).
     """
-    rows = read_detections(spark, folder).repartition(*DETECTION_KEY)
-    w = Window.partitionBy(*DETECTION_KEY).orderBy(*survivor_order())
-    flagged = rows.select(
-        LOCATION_ID,
-        ms_to_hour_start(DETECTED_AT).alias("hour_start"),
-        (F.row_number().over(w) == 1).alias("__survivor"),
-    )
-    return flagged.groupBy(LOCATION_ID, "hour_start").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(F.col("__survivor"), True)).alias("detections"),
-    )
+    rows = read_detections(spark, folder)
+    raw = rows.groupBy(LOCATION_ID, ms_to_hour_start(DETECTED_AT).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("raw_rows"))
+    surv = dedup.dedup_detections(rows)
+    ded = surv.groupBy(LOCATION_ID, ms_to_hour_start(DETECTED_AT).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("detections"))
+    return raw.join(ded, [LOCATION_ID, "hour_start"], "left").select(
+        LOCATION_ID, "hour_start", "raw_rows", F.coalesce("detections", F.lit(0)).alias("detections"))
 
 
 HOURLY_DETECTION_VOLUME_SQL = f"""WITH {SURVIVORS_CTE},

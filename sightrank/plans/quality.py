@@ -79,12 +79,11 @@ FROM detections GROUP BY detection_oid HAVING count(DISTINCT geographical_locati
 def duplicate_detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per location: rows, distinct ids, repeated rows, exact repeats and conflicting ids.
 
-    The table is shuffled once, on (location, id); the aggregations by whole
-    row, by (location, id, item) and by (location, id) all reuse that
-    partitioning, and only the final per-location totals shuffle again,
-    after partial aggregation.
+    Whole rows are counted first, partially in every map task, so any number
+    of exact copies collapse before the first shuffle; each later step
+    (per item, per detection, per location) shuffles already reduced rows.
     """
-    detections = read_detections(spark, folder).repartition(LOCATION_ID, DETECTION_ID)
+    detections = read_detections(spark, folder)
     whole = detections.groupBy(*DETECTION_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
     items = whole.groupBy(LOCATION_ID, DETECTION_ID, ITEM).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct_rows")

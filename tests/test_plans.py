@@ -1,11 +1,22 @@
 """The physical plans keep the properties the queries rely on at scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from sightrank.plans import activity, job, locations, quality, ranking
 
 
+def nodes(p: str) -> list[tuple[int, str, str]]:
+    """(number, operator, details) of every node of a formatted plan; the scan is numbered first."""
+    out = []
+    for section in p.split("\n\n"):
+        m = re.match(r"\((\d+)\) (\w+)", section.strip())
+        if m:
+            out.append((int(m.group(1)), m.group(2), section))
+    return out
+
+
 def plan(df) -> str:
     buf = io.StringIO()
     with redirect_stdout(buf):
@@ -55,10 +66,16 @@ def test_named_report_joins_names_after_ranking(spark, sf001):
     assert "BroadcastHashJoin" in p
 
 
-def test_duplicate_summary_shuffles_rows_once(spark, sf001):
-    p = plan(quality.duplicate_detection_summary(spark, sf001))
-    exchanges = [line for line in p.splitlines() if line.strip().startswith("Arguments: hashpartitioning")]
-    assert len(exchanges) == 2, exchanges
+def test_duplicate_summary_collapses_copies_before_shuffle(spark, sf001):
+    ns = nodes(plan(quality.duplicate_detection_summary(spark, sf001)))
+    first_exchange = min(n for n, op, _ in ns if op == "Exchange")
+    partial = [n for n, op, d in ns if op == "HashAggregate" and "partial_count" in d]
+    assert partial and min(partial) < first_exchange
+
+
+def test_dedup_limits_each_key_before_shuffle(spark, sf001):
+    p = plan(ranking.dedup_detections(spark, sf001))
+    assert "WindowGroupLimit" in p and "Partial" in p
 
 
 def test_sessions_never_window_on_camera_alone(spark, sf001):
