@@ -84,3 +84,13 @@ def test_sessions_never_window_on_camera_alone(spark, sf001):
     camera_windows = [line for line in p.splitlines() if "windowspecdefinition(video_camera_oid" in line]
     assert camera_windows
     assert all("__chunk" in line for line in camera_windows)
+
+
+def test_partition_settings_scale_with_input():
+    from sightrank.session import partition_settings
+
+    small = partition_settings(10 * 1024 * 1024, cores=8)
+    big = partition_settings(100 * 1024 ** 4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * 1024 * 1024)
