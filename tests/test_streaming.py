@@ -97,3 +97,14 @@ def test_hourly_windows_drop_late_rows(spark, scratch):
     assert got == sorted([(10, "cat", 1), (10, "dog", 1), (20, " ", 1), (20, "dog", 1), (30, "cat", 1)])
     finals = windows.final_windows(sink).collect()
     assert {(r.geographical_location_oid, r.item_name) for r in finals} >= {(10, "cat"), (10, "dog")}
+
+
+def test_command_line_job(spark, scratch):
+    from sightrank.streaming.__main__ import main
+
+    land(spark, f"{scratch}/landing", 3)
+    main(["--job", "counts", "--landing", f"{scratch}/landing", "--checkpoint", f"{scratch}/ckpt",
+          "--out", f"{scratch}/out", "--max-files", "2"])
+    sink = fs.FeedSink(f"{scratch}/out", fs.FIRST_ARRIVAL, [])
+    assert sorted(spark_rows(fs.ItemCounts().result(sink))) == sorted(
+        [(10, "cat", 1), (10, "dog", 1), (20, " ", 1), (20, "dog", 2), (30, "cat", 1)])
