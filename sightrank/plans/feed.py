@@ -21,6 +21,7 @@ from ..operators import dedup
 from ..operators import feed as fd
 from ..schemas import DETECTION_COLUMNS, DETECTION_KEY, DETECTION_SCHEMA, LOCATION_ID
 from ..session import work_path
+from ..sources.parquet import parquet_exists
 from ..sources.tables import read_feed
 
 LEDGER = "_committed_batches"
@@ -29,14 +30,6 @@ LEDGER = "_committed_batches"
 LATE_AFTER_MS = 600_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:  # a missing path surfaces as an analysis error
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
 
 
 def _ledger(detections_dir: str) -> str:
@@ -46,7 +39,7 @@ def _ledger(detections_dir: str) -> str:
 def committed_batches(spark: SparkSession, detections_dir: str) -> DataFrame | None:
     """(batch_id, run) of every committed batch, or None before the first run."""
     path = _ledger(detections_dir)
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if parquet_exists(spark, path) else None
 
 
 def conform_feed(spark: SparkSession, feed: DataFrame, detections_dir: str, quarantine_dir: str,

@@ -24,8 +24,8 @@ from ..operators import dedup, joins, ranking
 from ..operators import feed as fd
 from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_COLUMNS, DETECTION_KEY, ITEM, LOCATION_ID
 from ..session import work_path
+from ..sources.parquet import parquet_exists
 from ..sources.tables import read_detections, read_feed
-from .feed import _exists
 from .sql import SURVIVORS_CTE
 
 def _order():
@@ -37,7 +37,7 @@ BATCHES_PER_DAY = 288
 
 def _latest_version(spark: SparkSession, state: str) -> int | None:
     path = f"{state}/_versions"
-    if not _exists(spark, path):
+    if not parquet_exists(spark, path):
         return None
     return spark.read.parquet(path).agg(F.max("version")).first()[0]
 
@@ -72,7 +72,7 @@ def merge_pending(spark: SparkSession, state: str, feed: DataFrame, through_batc
         raise ValueError("initialize the count table first")
     merged_path = f"{state}/_merged"
     pending = feed
-    if _exists(spark, merged_path):
+    if parquet_exists(spark, merged_path):
         # One row per merged landing batch, a small table.
         pending = feed.join(F.broadcast(spark.read.parquet(merged_path).select("batch_id")), "batch_id", "left_anti")
     if through_batch is not None:

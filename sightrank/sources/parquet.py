@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def normalize_path(path: str) -> str:
@@ -44,3 +44,15 @@ def write_parquet_overwrite(df: DataFrame, path: str, inputs=()) -> None:
     """
     check_output_path(path, list(inputs) + list(df.inputFiles()))
     df.write.mode("overwrite").parquet(path)
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet table (a missing path is an analysis error)."""
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return False
+        raise

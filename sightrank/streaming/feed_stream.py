@@ -38,6 +38,7 @@ from ..schemas import (
     ITEM,
     LOCATION_ID,
 )
+from ..sources.parquet import parquet_exists
 
 # Orders that pick a detection's surviving row.
 FIRST_ARRIVAL = ("received_at", DETECTED_AT, CAMERA_ID, ITEM)
@@ -68,14 +69,6 @@ def survivor_updates(stream: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:  # a missing path surfaces as an analysis error
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
 
 
 class Handler:
@@ -103,7 +96,7 @@ class FeedSink:
 
     def committed(self, spark: SparkSession) -> DataFrame | None:
         p = self.path("_commits")
-        return spark.read.parquet(p) if _exists(spark, p) else None
+        return spark.read.parquet(p) if parquet_exists(spark, p) else None
 
     def last_commit(self, spark: SparkSession, before: int | None = None):
         """(epoch, watermark) of the latest committed epoch (before ``before``), or (None, None)."""
@@ -124,7 +117,7 @@ class FeedSink:
 
         order_new = F.struct(*[F.col(c) for c in self.order])
         changes_root = self.path("changes")
-        if prev is not None and _exists(spark, changes_root):
+        if prev is not None and parquet_exists(spark, changes_root):
             keys = broadcast_if_small(touched.select(*DETECTION_KEY))
             history = spark.read.parquet(changes_root).where(F.col("epoch") <= prev)
             history = history.join(keys, DETECTION_KEY, "left_semi")
@@ -164,7 +157,7 @@ def _snapshot(sink: FeedSink, spark: SparkSession, name: str, epoch: int | None)
     if epoch is None:
         return None
     p = sink.path(name, f"epoch={epoch}")
-    return spark.read.parquet(p) if _exists(spark, p) else None
+    return spark.read.parquet(p) if parquet_exists(spark, p) else None
 
 
 def _latest_snapshot(sink: FeedSink, spark: SparkSession, name: str) -> DataFrame:
