@@ -61,10 +61,11 @@ def _fields(order: Sequence[str]) -> list[str]:
 
 
 def survivor_updates(stream: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per touched (location, id): its least valid row so far, and its latest arrival."""
+    """Per touched (location, id): its least valid row so far, first and latest arrival."""
     valid = stream.where(all_present(DETECTION_COLUMNS))
     return valid.groupBy(*DETECTION_KEY).agg(
         F.min(F.struct(*_fields(order))).alias("best"),
+        F.min("received_at").alias("first_arrival"),
         F.max("received_at").alias("latest_arrival"),
     )
 
@@ -111,26 +112,33 @@ class FeedSink:
     def process(self, df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         touched_path = self.path("_touched", f"epoch={epoch}")
-        df.select(*DETECTION_KEY, "best.*", "latest_arrival").write.mode("overwrite").parquet(touched_path)
+        df.select(*DETECTION_KEY, "best.*", "first_arrival", "latest_arrival").write.mode(
+            "overwrite").parquet(touched_path)
         touched = spark.read.parquet(touched_path)
         prev, prev_mark = self.last_commit(spark, before=epoch)
 
         order_new = F.struct(*[F.col(c) for c in self.order])
         changes_root = self.path("changes")
         if prev is not None and parquet_exists(spark, changes_root):
-            keys = broadcast_if_small(touched.select(*DETECTION_KEY))
+            # A detection first seen after everything processed so far cannot be in
+            # the changelog; only the others (re-deliveries) are looked up there.
+            seen_before = F.coalesce(F.col("first_arrival") <= F.lit(prev_mark).cast("timestamp"), F.lit(True))
+            fresh = touched.where(~seen_before).withColumn("old_item", F.lit(None).cast("string"))
+            again = touched.where(seen_before)
+            keys = broadcast_if_small(again.select(*DETECTION_KEY))
             history = spark.read.parquet(changes_root).where(F.col("epoch") <= prev)
             history = history.join(keys, DETECTION_KEY, "left_semi")
             latest = least_per_key(history, DETECTION_KEY, [F.col("epoch").desc()]).select(
                 *DETECTION_KEY, F.col(ITEM).alias("old_item"),
                 F.struct(*[F.col(c).alias(c) for c in self.order]).alias("__old"),
             )
-            joined = touched.join(latest, DETECTION_KEY, "left")
-            changed = joined.where(F.col("__old").isNull() | (order_new < F.col("__old"))).drop("__old")
+            joined = again.join(latest, DETECTION_KEY, "left")
+            moved = joined.where(F.col("__old").isNull() | (order_new < F.col("__old"))).drop("__old")
+            changed = fresh.unionByName(moved)
         else:
             changed = touched.withColumn("old_item", F.lit(None).cast("string"))
         change_path = self.path("changes", f"epoch={epoch}")
-        changed.drop("latest_arrival").write.mode("overwrite").parquet(change_path)
+        changed.drop("first_arrival", "latest_arrival").write.mode("overwrite").parquet(change_path)
         changes = spark.read.parquet(change_path)
 
         batch_mark = touched.agg(F.max("latest_arrival")).first()[0]

@@ -44,6 +44,19 @@ GROUPS = [
 ]
 
 
+def test_epoch_of_only_invalid_rows_loses_nothing(spark, scratch):
+    groups = [[(1, at(1), None, 5, 1, "cat", ms(0))], [(2, at(7), 10, 5, 100, "cat", ms(0))],
+              [(3, at(12), 10, 5, 100, "cat", ms(0)), (3, at(13), 10, 5, 101, "dog", ms(1))]]
+    landing = f"{scratch}/landing"
+    counts = fs.ItemCounts()
+    for g, rows in enumerate(groups):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/group={g}")
+        for f in glob.glob(f"{landing}/group={g}/*.parquet"):
+            os.utime(f, (2_000_000 + g, 2_000_000 + g))
+        sink = fs.run_feed_stream(spark, landing, f"{scratch}/ckpt", f"{scratch}/out", fs.FIRST_ARRIVAL, [counts])
+    assert sorted(spark_rows(counts.result(sink))) == [(10, "cat", 1), (10, "dog", 1)]
+
+
 def land(spark, landing, upto):
     for g in range(upto):
         path = os.path.join(landing, f"group={g}")
