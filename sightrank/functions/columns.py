@@ -10,6 +10,11 @@ from ..schemas import CAMERA_ID, DETECTED_AT, ITEM, LOCATION_ID
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
+# Millisecond epoch values Spark can represent as dates and timestamps:
+# 0001-01-01 (inclusive) to 10000-01-01 (exclusive), UTC.
+MIN_REPRESENTABLE_MS = -62_135_596_800_000
+MAX_REPRESENTABLE_MS = 253_402_300_800_000
+
 # The verdicts an analyst can give, in their normalized spelling.
 VERDICTS = ("confirmed", "false_alarm", "wrong_item")
 
@@ -32,16 +37,24 @@ def pair_order(count_col: str = "detection_count") -> list[Column]:
     return frequency_order(count_col, LOCATION_ID, ITEM)
 
 
+def representable(c: Column) -> Column:
+    """Whether a millisecond epoch value falls within Spark's date and timestamp range."""
+    return (c >= F.lit(MIN_REPRESENTABLE_MS)) & (c < F.lit(MAX_REPRESENTABLE_MS))
+
+
 def ms_to_day(col: str | Column) -> Column:
-    """UTC calendar day of a millisecond epoch value, independent of session time zone."""
+    """UTC calendar day of a millisecond epoch value, independent of session time zone.
+
+    Values outside years 1 to 9999 have no date and give null.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
+    return F.when(representable(c), F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int")))
 
 
 def ms_to_hour_start(col: str | Column) -> Column:
-    """Start of the UTC hour holding a millisecond epoch value, as a timestamp."""
+    """Start of the UTC hour holding a millisecond epoch value, as a timestamp (null out of range)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_millis(c - F.pmod(c, F.lit(MS_PER_HOUR)))
+    return F.when(representable(c), F.timestamp_millis(c - F.pmod(c, F.lit(MS_PER_HOUR))))
 
 
 def normalized_verdict(col: str | Column = "verdict") -> Column:

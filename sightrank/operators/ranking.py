@@ -41,14 +41,23 @@ def sort_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order)
 
 
+# Above this many rows a top-N is ranked by a distributed sort instead of in task memory.
+TOP_N_IN_MEMORY = 100_000
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str | None = "item_rank") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n when ``rank_col`` is given.
 
     Plans as ``TakeOrderedAndProject``: every task keeps its own first ``n``
     and only those meet in one partition, so nothing but ``n`` rows per task
-    crosses the shuffle.  Ties are cut by ``order``, which should be total.
+    crosses the shuffle.  For ``n`` above ``TOP_N_IN_MEMORY`` the rows are
+    ranked with ``ordinal_rank`` and filtered instead, so no task holds ``n``
+    rows.  Ties are cut by ``order``, which should be total.
     """
     check_limit(n)
+    if n > TOP_N_IN_MEMORY:
+        ranked = ordinal_rank(df, order, rank_col or "__rank").where(F.col(rank_col or "__rank") <= n)
+        return ranked if rank_col else ranked.drop("__rank")
     head = df.orderBy(*order).limit(n)
     if rank_col is None:
         return head

@@ -32,7 +32,8 @@ def gap_sessions(points: DataFrame, key: str, ts: str, gap: int, chunk_ms: int =
 
     in_chunk = Window.partitionBy(key, "__chunk").orderBy(ts)
     prev = F.lag(ts).over(in_chunk)
-    starts = pts.withColumn("__new", F.when(prev.isNull() | (F.col(ts) - prev > gap), 1).otherwise(0))
+    step = F.try_subtract(F.col(ts), prev)
+    starts = pts.withColumn("__new", F.when(prev.isNull() | step.isNull() | (step > gap), 1).otherwise(0))
     starts = starts.withColumn(
         "__sid", F.sum("__new").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
@@ -45,8 +46,9 @@ def gap_sessions(points: DataFrame, key: str, ts: str, gap: int, chunk_ms: int =
     )
     by_chunk = Window.partitionBy(key).orderBy("__chunk")
     prev_last = F.lag("__last").over(by_chunk)
+    # A gap too large for a bigint never continues a session.
     chunks = chunks.withColumn(
-        "__continues", F.coalesce(F.col("__first") - prev_last <= gap, F.lit(False))
+        "__continues", F.coalesce(F.try_subtract(F.col("__first"), prev_last) <= gap, F.lit(False))
     )
     # A chunk whose single session continues from the previous chunk passes
     # its predecessor's last session on; any other chunk starts a new chain.

@@ -183,3 +183,25 @@ def test_ranks_have_no_gaps(spark):
     counts = ranking.count_items(dedup.dedup_detections(det(spark, GOLDEN)))
     ranks = sorted(r.item_rank for r in ranking.ordinal_rank(counts.repartition(3), pair_order()).collect())
     assert ranks == list(range(1, 6))
+
+
+def test_extreme_timestamps_do_not_fail(spark):
+    from sightrank.functions.columns import ms_to_day, ms_to_hour_start
+    from sightrank.operators.sessions import gap_sessions
+
+    rows = [(1, MAX_LONG), (1, MIN_LONG), (1, 0), (1, 1_000)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    out = df.select(ms_to_day("t").alias("d"), ms_to_hour_start("t").alias("h")).collect()
+    assert [r.d is None for r in out] == [True, True, False, False]
+    sessions = sorted(tuple(r) for r in gap_sessions(df, "k", "t", gap=10_000).collect())
+    assert sessions == [(1, MIN_LONG, MIN_LONG, 1), (1, 0, 1_000, 2), (1, MAX_LONG, MAX_LONG, 1)]
+
+
+def test_large_top_n_ranks_without_task_memory(spark, monkeypatch):
+    from sightrank.operators import ranking as r
+
+    counts = ranking.count_items(dedup.dedup_detections(det(spark, GOLDEN)))
+    want = [tuple(x) for x in ranking.top_n(counts, 4, pair_order()).orderBy("item_rank").collect()]
+    monkeypatch.setattr(r, "TOP_N_IN_MEMORY", 2)
+    got = [tuple(x) for x in ranking.top_n(counts, 4, pair_order()).orderBy("item_rank").collect()]
+    assert got == want
