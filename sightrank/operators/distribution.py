@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -63,7 +64,10 @@ def kept_spread(df: DataFrame, partitions: int, keys: Sequence[str]) -> DataFram
     checkpoint_dir(df.sparkSession)
     before = Observation("rows_before")
     spread = hash_spread(df.observe(before, F.count(F.lit(1)).alias("n")), partitions, keys)
+    # Writing a checkpoint recomputes its plan unless the rows are persisted.
+    spread.persist(StorageLevel.MEMORY_AND_DISK)
     kept = spread.checkpoint(eager=True)
+    spread.unpersist()
     check_counts(before.get["n"], kept.count())
     return kept
 

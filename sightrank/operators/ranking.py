@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,11 +91,15 @@ def ordinal_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "item_r
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = df.columns
-    positioned = df.orderBy(*order).select(
+    sorted_rows = df.orderBy(*order).select(
         *cols,
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__pos"),
-    ).checkpoint(eager=True)
+    )
+    # Writing a checkpoint recomputes its plan unless the rows are persisted.
+    sorted_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    positioned = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     sizes = positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     offsets = sizes.select(
         "__part",

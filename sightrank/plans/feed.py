@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,16 +57,21 @@ def conform_feed(spark: SparkSession, feed: DataFrame, detections_dir: str, quar
         pending = feed.join(F.broadcast(done.select("batch_id")), "batch_id", "left_anti")
     if through_batch is not None:
         pending = pending.where(F.col("batch_id") <= through_batch)
-    batches = pending.select("batch_id").distinct()
-    n = batches.count()
-    if n == 0:
-        return 0
-    run = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    fd.valid_rows(pending).select(*DETECTION_COLUMNS).write.mode("overwrite").parquet(
-        f"{detections_dir.rstrip('/')}/run={run}")
-    fd.invalid_rows(pending).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/run={run}")
-    batches.withColumn("run", F.lit(run)).write.mode("append").parquet(_ledger(detections_dir))
-    return n
+    # The pending rows feed three writes; keep them rather than scan the feed three times.
+    pending.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batches = pending.select("batch_id").distinct()
+        n = batches.count()
+        if n == 0:
+            return 0
+        run = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        fd.valid_rows(pending).select(*DETECTION_COLUMNS).write.mode("overwrite").parquet(
+            f"{detections_dir.rstrip('/')}/run={run}")
+        fd.invalid_rows(pending).write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/run={run}")
+        batches.withColumn("run", F.lit(run)).write.mode("append").parquet(_ledger(detections_dir))
+        return n
+    finally:
+        pending.unpersist()
 
 
 def _committed_runs(spark: SparkSession, detections_dir: str) -> list[str]:
