@@ -5,7 +5,7 @@ Usage of the sample-data job::
     python -m sightrank.plans.generators --output DIR --rows N --locations M [--hot-share 0.5] [--seed S]
 
 Each generator takes only a count from the real table, then builds its rows
-as a distributed job over ``spark.range``.  The reference SQL reproduces the
+as a distributed job over ``spark.range``.  The DuckDB SQL reproduces the
 same MD5 draws in DuckDB.
 """
 
@@ -70,7 +70,7 @@ def generate_sample_tables(spark: SparkSession, folder: str, seed: int = GENERAT
     return spark.read.parquet(det_path)
 
 
-# --- reference SQL (DuckDB) reproducing the draws --------------------------
+# --- DuckDB SQL reproducing the draws --------------------------
 
 def _sql_hash(seed: int, tag: str, idx: str) -> str:
     return f"md5(concat_ws(':', '{seed}', '{tag}', CAST({idx} AS VARCHAR)))"

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the DuckDB queries that state expected results."""
 
 # Survivors of the dedup: per (location, detection id) the row least by
 # (timestamp, camera, item).

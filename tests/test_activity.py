@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_duckdb_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(query(spark, path), path, sql)
 

@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf0001, query, sql):
+def test_matches_duckdb_sql(spark, sf0001, query, sql):
     assert_same_rows(query(spark, sf0001), sf0001, sql)
 
 

@@ -8,7 +8,7 @@ from .oracle import assert_same_rows, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder):
+def test_matches_duckdb_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_same_rows(q.incremental_item_counts_merge(spark, path), path, q.INCREMENTAL_ITEM_COUNTS_MERGE_SQL)
 
