@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dedup
 from ..operators import feed as fd
-from ..schemas import DETECTION_COLUMNS, DETECTION_KEY, DETECTION_SCHEMA, LOCATION_ID
+from ..schemas import DETECTION_COLUMNS, DETECTION_KEY, DETECTION_SCHEMA, FEED_SCHEMA, LOCATION_ID
 from ..session import work_path
 from ..sources.parquet import parquet_exists
 from ..sources.tables import read_feed
@@ -189,3 +189,22 @@ STREAM_LATE_ARRIVALS_SQL = f"""WITH {FEED_SURVIVORS_CTE},
 d AS (SELECT geographical_location_oid, epoch_ms(received_at) - timestamp_detected AS delay FROM feed_survivors)
 SELECT geographical_location_oid, count(*)::BIGINT AS late_detections, max(delay)::BIGINT AS max_delay_ms
 FROM d WHERE delay > {LATE_AFTER_MS} GROUP BY geographical_location_oid"""
+
+
+def main(argv=None) -> None:
+    import argparse
+
+    parser = argparse.ArgumentParser(
+        description="Append valid rows of landed feed batches not yet committed; quarantine invalid rows.")
+    parser.add_argument("--feed", required=True, help="Parquet path of the landed feed")
+    parser.add_argument("--detections", required=True, help="folder the valid rows are appended to")
+    parser.add_argument("--quarantine", required=True, help="folder invalid rows are written to")
+    parser.add_argument("--through-batch", type=int, default=None, help="process batches up to this id only")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("feed-conform").getOrCreate()
+    feed = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    conform_feed(spark, feed, args.detections, args.quarantine, args.through_batch)
+
+
+if __name__ == "__main__":
+    main()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import survivor_order
 from ..operators import dedup, joins, ranking
 from ..operators import feed as fd
-from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_COLUMNS, DETECTION_KEY, ITEM, LOCATION_ID
+from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_COLUMNS, DETECTION_KEY, FEED_SCHEMA, ITEM, LOCATION_ID
 from ..session import work_path
 from ..sources.parquet import parquet_exists
 from ..sources.tables import read_detections, read_feed
@@ -140,3 +140,23 @@ INCREMENTAL_ITEM_COUNTS_MERGE_SQL = """WITH rows AS (
 s AS (SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY geographical_location_oid, detection_oid
                                                     ORDER BY timestamp_detected, video_camera_oid, item_name) = 1)
 SELECT geographical_location_oid, item_name, count(*)::BIGINT AS detection_count FROM s GROUP BY ALL"""
+
+
+def main(argv=None) -> None:
+    import argparse
+
+    parser = argparse.ArgumentParser(
+        description="Keep per-(location, item) counts current: build them once from detections, "
+                    "then merge landed feed batches not yet merged.")
+    parser.add_argument("--state", required=True, help="folder of the versioned count table")
+    parser.add_argument("--detections", required=True, help="Parquet path of the detection table")
+    parser.add_argument("--feed", required=True, help="Parquet path of the landed feed")
+    parser.add_argument("--through-batch", type=int, default=None, help="merge batches up to this id only")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("item-count-merge").getOrCreate()
+    init_counts(spark, args.state, spark.read.parquet(args.detections).select(*DETECTION_COLUMNS))
+    merge_pending(spark, args.state, spark.read.schema(FEED_SCHEMA).parquet(args.feed), args.through_batch)
+
+
+if __name__ == "__main__":
+    main()

@@ -35,3 +35,19 @@ def test_conform_resumes_and_never_appends_twice(spark, odd, scratch):
     quarantined = q.read_quarantine(spark, det, quar)
     assert quarantined.count() + q.read_conformed(spark, det).count() == feed.count()
     assert quarantined.where(F.size("null_fields") == 0).count() == 0
+
+
+def test_command_lines_resume(spark, sf0001, scratch):
+    from sightrank.plans import merge
+    from sightrank.plans.feed import main as conform_main
+    from sightrank.plans.merge import main as merge_main
+
+    feed_path = f"{sf0001}/detection_feed.parquet"
+    args = ["--feed", feed_path, "--detections", scratch + "/det", "--quarantine", scratch + "/quar"]
+    conform_main(args + ["--through-batch", "5910000"])
+    conform_main(args)
+    assert_same_rows(q.read_conformed(spark, scratch + "/det"), sf0001, q.FEED_CONFORM_JOB_SQL)
+    margs = ["--state", scratch + "/state", "--detections", f"{sf0001}/detections.parquet", "--feed", feed_path]
+    merge_main(margs + ["--through-batch", "5910000"])
+    merge_main(margs)
+    assert_same_rows(merge.read_counts(spark, scratch + "/state"), sf0001, merge.INCREMENTAL_ITEM_COUNTS_MERGE_SQL)
