@@ -110,3 +110,45 @@ churn AS (SELECT geographical_location_oid,
 days AS (SELECT geographical_location_oid, count(*)::BIGINT AS active_days FROM daily GROUP BY ALL)
 SELECT days.geographical_location_oid, active_days, mean_new_items, max_new_items
 FROM days LEFT JOIN churn USING (geographical_location_oid)"""
+
+
+def location_item_trend(spark: SparkSession, folder: str, start_ms: int = REPORTING_START_MS,
+                        end_ms: int = REPORTING_END_MS) -> DataFrame:
+    """Per (location, item): the least-squares slope of its daily deduplicated counts.
+
+    Days run over the reporting window and a day without detections counts
+    as zero.  With x the day number 0..n-1 and y the day's count, the slope
+    is (n*Sxy - Sx*Sy) / (n*Sxx - Sx^2); Sx and Sxx depend only on n, and Sxy
+    and Sy sum over days with detections, so one aggregation per pair
+    suffices and no (pair, day) calendar is built.  Survivors timed outside
+    the window are left out.
+    """
+    from ..functions.columns import MS_PER_DAY
+
+    first_day = start_ms // MS_PER_DAY
+    n = (end_ms - start_ms) // MS_PER_DAY
+    if n < 2:
+        raise ValueError("the window must span at least two days")
+    sx = n * (n - 1) / 2
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    surv = dedup.dedup_detections(read_detections(spark, folder)).where(
+        (F.col(DETECTED_AT) >= start_ms) & (F.col(DETECTED_AT) < end_ms))
+    x = (F.floor(F.col(DETECTED_AT) / F.lit(MS_PER_DAY)) - F.lit(first_day)).cast("double")
+    sums = surv.select(LOCATION_ID, ITEM, x.alias("__x")).groupBy(LOCATION_ID, ITEM).agg(
+        F.count(F.lit(1)).alias("detection_count"), F.sum("__x").alias("__sxy"))
+    slope = (F.lit(float(n)) * F.col("__sxy") - F.lit(sx) * F.col("detection_count")) / F.lit(n * sxx - sx * sx)
+    return sums.select(LOCATION_ID, ITEM, "detection_count", slope.alias("daily_slope"))
+
+
+LOCATION_ITEM_TREND_SQL = f"""WITH {SURVIVORS_CTE},
+s AS (SELECT geographical_location_oid, item_name,
+             (timestamp_detected // 86400000 - {REPORTING_START_MS // 86400000}) AS x
+      FROM survivors WHERE timestamp_detected >= {REPORTING_START_MS} AND timestamp_detected < {REPORTING_END_MS}),
+daily AS (SELECT geographical_location_oid, item_name, x, count(*) AS y FROM s GROUP BY ALL),
+pairs AS (SELECT DISTINCT geographical_location_oid, item_name FROM s),
+days AS (SELECT range AS x FROM range(0, {(REPORTING_END_MS - REPORTING_START_MS) // 86400000})),
+dense AS (SELECT p.geographical_location_oid, p.item_name, d.x, coalesce(daily.y, 0) AS y
+          FROM pairs p CROSS JOIN days d
+          LEFT JOIN daily USING (geographical_location_oid, item_name, x))
+SELECT geographical_location_oid, item_name, sum(y)::BIGINT AS detection_count, regr_slope(y, x) AS daily_slope
+FROM dense GROUP BY geographical_location_oid, item_name"""

@@ -7,6 +7,7 @@ from .oracle import assert_same_rows
 CASES = [
     (q.camera_health_report, q.CAMERA_HEALTH_REPORT_SQL),
     (q.item_rank_stability, q.ITEM_RANK_STABILITY_SQL),
+    (q.location_item_trend, q.LOCATION_ITEM_TREND_SQL),
 ]
 
 
