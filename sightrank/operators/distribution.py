@@ -88,3 +88,18 @@ def salt_buckets(rows: DataFrame, count_col: str, total_rows: int, buckets: int)
         "salt_buckets",
         F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col(count_col) / F.lit(fair)).cast("bigint")),
     )
+
+
+def salted_spread(df: DataFrame, plan: DataFrame, key: str, spread_by: str,
+                  buckets_col: str = "salt_buckets", salt_col: str = "salt") -> DataFrame:
+    """Spread rows on (key, salt), a key getting as many salts as ``plan`` gives it.
+
+    ``plan`` holds one row per key with its bucket count (see
+    ``salt_buckets``); the salt is a hash of ``spread_by`` modulo that count,
+    so the rows of a hot key divide evenly while a small key keeps one
+    bucket.  Adaptive execution broadcasts the plan when it is small.
+    """
+    salted = df.join(plan.select(key, buckets_col), key, "left").withColumn(
+        salt_col, F.pmod(F.xxhash64(F.col(spread_by)), F.coalesce(F.col(buckets_col), F.lit(1)))
+    ).drop(buckets_col)
+    return salted.repartition(key, salt_col)

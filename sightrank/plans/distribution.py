@@ -87,3 +87,25 @@ LOCATION_SKEW_PROFILE_SQL = """SELECT geographical_location_oid, count(*)::BIGIN
        count(*) / sum(count(*)) OVER () AS row_share,
        row_number() OVER (ORDER BY count(*) DESC, geographical_location_oid)::BIGINT AS load_rank
 FROM detections GROUP BY geographical_location_oid"""
+
+
+def write_by_location(detections: DataFrame, output: str, buckets: int = SALT_BUCKETS) -> str:
+    """Write detections partitioned by location, no file holding more than a fair share of rows.
+
+    A plain ``partitionBy`` after a shuffle on the location writes a hot
+    location from one task; salting by detection id gives it as many tasks
+    as the salt plan assigns, and ``maxRecordsPerFile`` caps every file at
+    the fair share, ``ceil(rows / buckets)``.
+    """
+    import math
+
+    from ..sources.parquet import check_output_path
+
+    check_output_path(output, detections.inputFiles())
+    total = detections.count()
+    rows = ranking.count_by(detections, [LOCATION_ID], "detection_rows")
+    plan = dist.salt_buckets(rows, "detection_rows", total, buckets)
+    spread = dist.salted_spread(detections, plan, LOCATION_ID, DETECTION_ID).drop("salt")
+    (spread.write.mode("overwrite").option("maxRecordsPerFile", max(1, math.ceil(total / buckets)))
+     .partitionBy(LOCATION_ID).parquet(output))
+    return output

@@ -79,3 +79,34 @@ def test_salt_plan_law(spark, odd):
     fair = -(-total // 64)
     for r in d.skew_salt_plan(spark, odd).collect():
         assert r.salt_buckets >= 1 and r.detection_rows / r.salt_buckets <= fair
+
+
+def test_write_by_location_bounds_file_rows(spark, sf001, scratch):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    detections = spark.read.parquet(f"{sf001}/detections.parquet")
+    out = d.write_by_location(detections, scratch + "/by_location")
+    total = detections.count()
+    fair = -(-total // 64)
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(os.path.join(out, "*", "*.parquet"))]
+    assert sum(sizes) == total
+    assert max(sizes) <= fair
+    back = spark.read.parquet(out)
+    assert sorted(map(tuple, back.select(*detections.columns).collect())) == sorted(map(tuple, detections.collect()))
+
+
+def test_salted_spread_gives_hot_key_its_buckets(spark, sf001):
+    from pyspark.sql import functions as F
+
+    detections = spark.read.parquet(f"{sf001}/detections.parquet")
+    plan = d.skew_salt_plan(spark, sf001)
+    salted = dist.salted_spread(detections, plan, "geographical_location_oid", "detection_oid")
+    got = {r[0]: r[1] for r in salted.groupBy("geographical_location_oid").agg(F.countDistinct("salt")).collect()}
+    want = {r.geographical_location_oid: r.salt_buckets for r in plan.collect()}
+    assert max(want.values()) > 1
+    assert all(got[k] <= b for k, b in want.items())
+    assert all(got[k] == b for k, b in want.items() if b > 1)
+    assert salted.count() == detections.count()
