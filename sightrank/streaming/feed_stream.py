@@ -100,7 +100,16 @@ class FeedSink:
         return spark.read.parquet(p) if parquet_exists(spark, p) else None
 
     def last_commit(self, spark: SparkSession, before: int | None = None):
-        """(epoch, watermark) of the latest committed epoch (before ``before``), or (None, None)."""
+        """(epoch, watermark) of the latest committed epoch (before ``before``), or (None, None).
+
+        Micro-batch ids are consecutive, so the epoch just before ``before`` is
+        read directly; the whole commit log is read only when it is missing.
+        """
+        if before is not None and before > 0:
+            direct = self.path("_commits", f"epoch={before - 1}")
+            if parquet_exists(spark, direct):
+                row = spark.read.parquet(direct).first()
+                return before - 1, row["watermark"]
         commits = self.committed(spark)
         if commits is None:
             return None, None
