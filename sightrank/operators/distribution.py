@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -34,16 +34,23 @@ def partition_sizes(df: DataFrame) -> DataFrame:
     return placed.groupBy("partition_index").agg(F.count(F.lit(1)).alias("partition_rows"))
 
 
+def spread_rows(spread: DataFrame) -> int:
+    """Rows of a spread table, totalled from its per-partition counts.
+
+    Counting by partition makes the repartition itself run, rather than
+    letting the optimizer count the input.
+    """
+    total = partition_sizes(spread).agg(F.sum("partition_rows")).first()[0]
+    return int(total or 0)
+
+
 def counted_spread(df: DataFrame, partitions: int, keys: Sequence[str]) -> tuple[int, int]:
-    """Spread ``df`` and count rows before and after in a single pass.
+    """Spread ``df`` and count rows before and after; returns (rows_before, rows_after).
 
-    Two observations ride along the same job, so the input is read once.
-    Returns (rows_before, rows_after).
+    The count before is answered from Parquet metadata where the input is a
+    plain scan; the count after runs the shuffle.
     """
-    before, after = Observation("rows_before"), Observation("rows_after")
-    spread = hash_spread(df.observe(before, F.count(F.lit(1)).alias("n")), partitions, keys)
-    spread.observe(after, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
-    return before.get["n"], after.get["n"]
+    return df.count(), spread_rows(hash_spread(df, partitions, keys))
 
 
 def check_counts(rows_before: int, rows_after: int) -> None:
@@ -62,13 +69,12 @@ def kept_spread(df: DataFrame, partitions: int, keys: Sequence[str]) -> DataFram
     input's, failing on any difference.
     """
     checkpoint_dir(df.sparkSession)
-    before = Observation("rows_before")
-    spread = hash_spread(df.observe(before, F.count(F.lit(1)).alias("n")), partitions, keys)
+    spread = hash_spread(df, partitions, keys)
     # Writing a checkpoint recomputes its plan unless the rows are persisted.
     spread.persist(StorageLevel.MEMORY_AND_DISK)
     kept = spread.checkpoint(eager=True)
     spread.unpersist()
-    check_counts(before.get["n"], kept.count())
+    check_counts(df.count(), spread_rows(kept))
     return kept
 
 

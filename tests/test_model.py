@@ -33,3 +33,12 @@ def test_held_out_auc_and_saved_model(spark, request, folder, scratch):
     n = duck(path).execute("SELECT count(DISTINCT (geographical_location_oid, detection_oid)) FROM detections").fetchall()[0][0]
     assert out.count() == n
     assert out.where((F.col("p_false_alarm") < 0) | (F.col("p_false_alarm") > 1)).count() == 0
+
+
+def test_trains_after_spreading_queries_in_one_session(spark, sf001, scratch):
+    from sightrank.plans import distribution
+
+    distribution.reconcile_row_counts(spark, sf001).collect()
+    distribution.hash_repartition(spark, sf001).collect()
+    _, auc = m.train_false_alarm_model(spark, sf001, scratch + "/model")
+    assert auc >= 0.62
