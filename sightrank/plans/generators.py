@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import generate as gen
 from ..schemas import ITEM, LOCATION_ID

@@ -26,7 +26,6 @@ from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_COLUMNS, DETECTION_KEY,
 from ..session import work_path
 from ..sources.parquet import parquet_exists
 from ..sources.tables import read_detections, read_feed
-from .sql import SURVIVORS_CTE
 
 def _order():
     return F.struct(DETECTED_AT, CAMERA_ID, ITEM)

@@ -74,7 +74,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     A cluster names it; only a local session without one gets a fresh
     folder of its own, so that tests and local runs work.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext handle, such as Spark Connect
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if configured:
         if not sc.getCheckpointDir():

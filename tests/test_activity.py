@@ -1,6 +1,5 @@
 import random
 
-import pandas as pd
 import pytest
 
 from sightrank.operators.sessions import gap_sessions

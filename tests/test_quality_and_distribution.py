@@ -1,5 +1,4 @@
 import duckdb
-import pandas as pd
 import pytest
 
 from sightrank.functions.text import normalize_name

@@ -2,8 +2,6 @@ import datetime as dt
 import glob
 import os
 
-import pytest
-
 from sightrank.streaming import feed_stream as fs
 
 from .oracle import spark_rows
