@@ -1,17 +1,19 @@
 """Keeping per-(location, item) counts current as feed batches land.
 
-The state lives in versioned folders: ``survivors/v=<k>`` (the surviving row
-of every detection) and ``counts/v=<k>`` (survivor counts per location and
-item).  A merge takes the pending landing batches, finds for each detection
-they mention whether it is new or now has a lesser surviving row, and turns
-that into +1/-1 changes per (location, item) that are added to the counts.
-Version k+1 is written in full and then recorded in ``_versions``; the
-batches it covered are recorded in ``_merged``.  A merge that stopped
-before recording is redone by the next run, and a batch already recorded is
-never merged again.
-
-Without a table format that supports MERGE, every version rewrites the
-survivors table; the counts table holds only one row per (location, item).
+The merge shares its bookkeeping with the streaming jobs
+(``sightrank.streaming.feed_stream.FeedSink``): every version is an epoch
+whose input is one surviving row per detection it mentions.  Version 0 is
+the detection table; each later version is the valid rows of the pending
+landing batches.  A detection that is new, or whose new row is less than
+its recorded one, is appended to a changelog; its item gains one and, when
+it replaces a row, the old item loses one in the count table.  Nothing else
+is rewritten, so a merge writes in proportion to its batches plus the count
+table (one row per location and item).
+
+A ledger (``_merged``) records the batches of every version; batches in it
+are skipped.  A merge that stopped after its version but before its ledger
+entry is simply redone: its rows are no longer less than the recorded ones,
+so the counts do not change.
 """
 
 from __future__ import annotations
@@ -20,44 +22,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import survivor_order
-from ..operators import dedup, joins, ranking
+from ..operators import dedup
 from ..operators import feed as fd
-from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_COLUMNS, DETECTION_KEY, FEED_SCHEMA, ITEM, LOCATION_ID
+from ..schemas import CAMERA_ID, DETECTED_AT, DETECTION_COLUMNS, DETECTION_KEY, FEED_SCHEMA, ITEM
 from ..session import work_path
 from ..sources.parquet import parquet_exists
 from ..sources.tables import read_detections, read_feed
-
-def _order():
-    return F.struct(DETECTED_AT, CAMERA_ID, ITEM)
+from ..streaming.feed_stream import LEAST_DETECTION, FeedSink, ItemCounts
 
 # Landing batches are five-minute intervals; the registered query merges a week of them at a time.
 BATCHES_PER_DAY = 288
 
 
+def _sink(state: str) -> FeedSink:
+    return FeedSink(f"{state.rstrip('/')}/versions", LEAST_DETECTION, [ItemCounts()])
+
+
+def _as_updates(rows: DataFrame, arrival: str | None) -> DataFrame:
+    """One least row per detection, shaped like the streaming updates."""
+    best = dedup.least_per_key(rows, DETECTION_KEY, survivor_order())
+    received = F.col(arrival) if arrival else F.lit(None).cast("timestamp")
+    return best.select(
+        *DETECTION_KEY,
+        F.struct(DETECTED_AT, CAMERA_ID, ITEM, received.alias("received_at")).alias("best"),
+        received.alias("first_arrival"),
+        received.alias("latest_arrival"),
+    )
+
+
 def _latest_version(spark: SparkSession, state: str) -> int | None:
-    path = f"{state}/_versions"
-    if not parquet_exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max("version")).first()[0]
+    epoch, _ = _sink(state).last_commit(spark)
+    return epoch
 
 
 def read_counts(spark: SparkSession, state: str) -> DataFrame:
     """The count table of the latest recorded version."""
-    v = _latest_version(spark, state)
-    if v is None:
+    if _latest_version(spark, state) is None:
         raise ValueError(f"no recorded version under {state}")
-    return spark.read.parquet(f"{state}/counts/v={v}")
+    return ItemCounts().result(_sink(state))
 
 
 def init_counts(spark: SparkSession, state: str, detections: DataFrame) -> int:
     """Build version 0 from the detection table, unless a version exists."""
     if _latest_version(spark, state) is not None:
         return 0
-    surv = dedup.dedup_detections(detections)
-    surv.write.mode("overwrite").parquet(f"{state}/survivors/v=0")
-    surv0 = spark.read.parquet(f"{state}/survivors/v=0")
-    ranking.count_items(surv0).write.mode("overwrite").parquet(f"{state}/counts/v=0")
-    spark.createDataFrame([(0,)], "version bigint").write.mode("append").parquet(f"{state}/_versions")
+    _sink(state).process(_as_updates(detections.select(*DETECTION_COLUMNS), None), 0)
     return 1
 
 
@@ -69,7 +78,7 @@ def merge_pending(spark: SparkSession, state: str, feed: DataFrame, through_batc
     v = _latest_version(spark, state)
     if v is None:
         raise ValueError("initialize the count table first")
-    merged_path = f"{state}/_merged"
+    merged_path = f"{state.rstrip('/')}/_merged"
     pending = feed
     if parquet_exists(spark, merged_path):
         # One row per merged landing batch, a small table.
@@ -81,39 +90,9 @@ def merge_pending(spark: SparkSession, state: str, feed: DataFrame, through_batc
     if n == 0:
         return 0
     nxt = v + 1
-    best = dedup.least_per_key(fd.valid_rows(pending).select(*DETECTION_COLUMNS), DETECTION_KEY, survivor_order())
-    best_path = f"{state}/_incoming/v={nxt}"
-    best.write.mode("overwrite").parquet(best_path)
-    best = spark.read.parquet(best_path)
-
-    current = spark.read.parquet(f"{state}/survivors/v={v}")
-    side = joins.broadcast_if_small(best.select(*DETECTION_KEY, _order().alias("__new"), F.col(ITEM).alias("__new_item")))
-    matched = current.join(side, DETECTION_KEY, "inner").where(F.col("__new") < _order())
-    replaced = matched.select(*DETECTION_KEY, F.col(ITEM).alias("__old_item"))
-    fresh = best.join(current.select(*DETECTION_KEY), DETECTION_KEY, "left_anti")
-    changed = best.join(replaced.select(*DETECTION_KEY), DETECTION_KEY, "left_semi").unionByName(fresh)
-    changed_path = f"{state}/_changed/v={nxt}"
-    changed.write.mode("overwrite").parquet(changed_path)
-    changed = spark.read.parquet(changed_path)
-    replaced_path = f"{state}/_replaced/v={nxt}"
-    replaced.write.mode("overwrite").parquet(replaced_path)
-    replaced = spark.read.parquet(replaced_path)
-
-    keep = current.join(joins.broadcast_if_small(changed.select(*DETECTION_KEY)), DETECTION_KEY, "left_anti")
-    keep.unionByName(changed).write.mode("overwrite").parquet(f"{state}/survivors/v={nxt}")
-
-    deltas = changed.select(LOCATION_ID, ITEM, F.lit(1).alias("__d")).unionByName(
-        replaced.select(LOCATION_ID, F.col("__old_item").alias(ITEM), F.lit(-1).alias("__d"))
-    ).groupBy(LOCATION_ID, ITEM).agg(F.sum("__d").alias("__d"))
-    counts = spark.read.parquet(f"{state}/counts/v={v}")
-    updated = counts.join(deltas, [LOCATION_ID, ITEM], "full_outer").select(
-        LOCATION_ID, ITEM,
-        (F.coalesce("detection_count", F.lit(0)) + F.coalesce("__d", F.lit(0))).cast("bigint").alias("detection_count"),
-    ).where(F.col("detection_count") > 0)
-    updated.write.mode("overwrite").parquet(f"{state}/counts/v={nxt}")
-
+    rows = fd.valid_rows(pending).select(*DETECTION_COLUMNS, "received_at")
+    _sink(state).process(_as_updates(rows, "received_at"), nxt)
     batches.withColumn("version", F.lit(nxt).cast("bigint")).write.mode("append").parquet(merged_path)
-    spark.createDataFrame([(nxt,)], "version bigint").write.mode("append").parquet(f"{state}/_versions")
     return n
 
 

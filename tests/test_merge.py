@@ -40,3 +40,16 @@ def test_lesser_row_moves_count(spark, scratch):
     assert {(r.item_name, r.detection_count) for r in q.read_counts(spark, scratch).collect()} == {("dog", 1)}
     q.merge_pending(spark, scratch, feed)
     assert {(r.item_name, r.detection_count) for r in q.read_counts(spark, scratch).collect()} == {("dog", 1), ("cat", 1)}
+
+
+def test_redone_version_changes_no_count(spark, odd, scratch):
+    feed = read_feed(spark, odd)
+    q.init_counts(spark, scratch, read_detections(spark, odd))
+    q.merge_pending(spark, scratch, feed)
+    before = sorted(spark_rows(q.read_counts(spark, scratch)))
+    # A version written again without its ledger entry, as after a stop between the two.
+    rows = feed.where(F.col("geographical_location_oid").isNotNull()).select(
+        "geographical_location_oid", "video_camera_oid", "detection_oid", "item_name", "timestamp_detected",
+        "received_at").dropna()
+    q._sink(scratch).process(q._as_updates(rows, "received_at"), q._latest_version(spark, scratch) + 1)
+    assert sorted(spark_rows(q.read_counts(spark, scratch))) == before
