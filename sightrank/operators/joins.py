@@ -7,18 +7,38 @@ from pyspark.sql import functions as F
 
 from ..schemas import LOCATION_ID, LOCATION_NAME
 
-# A dimension side is broadcast only when it has at most this many rows;
-# beyond it the join is left to a shuffled (sort-merge) plan.
+# A side is broadcast only when it has at most this many rows and about this
+# many bytes; beyond either bound the join is left to a shuffled plan.
 BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast only after checking its row count.
-
-    The count is one cheap job over the dimension; a dimension that grew past
-    ``max_rows`` is joined by shuffle instead of exhausting executor memory.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame):
+    """Estimated bytes of a row: string and binary lengths plus 8 per other column."""
+    parts = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint ``dim`` for broadcast only after measuring it.
+
+    One aggregation over the side counts its rows and sums its estimated
+    bytes (long free-text names count in full); a side past either bound is
+    joined by shuffle instead of exhausting executor memory.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    if not dim.columns:
+        return dim
+    rows, size = dim.agg(F.count(F.lit(1)), F.sum(_row_bytes(dim))).first()
+    return F.broadcast(dim) if rows <= max_rows and (size or 0) <= max_bytes else dim
 
 
 def unique_dimension(locations: DataFrame, key: str = LOCATION_ID,

@@ -91,3 +91,35 @@ def test_conform_rejects_missing_and_bad_values(spark):
     rows = io.conform(ok, DETECTION_SCHEMA).collect()
     assert rows[0].asDict() == {"geographical_location_oid": 1, "video_camera_oid": 2, "detection_oid": 3,
                                 "item_name": "x", "timestamp_detected": 12}
+
+
+def test_broadcast_check_counts_bytes_as_well_as_rows(spark):
+    import io as _io
+    from contextlib import redirect_stdout
+
+    from sightrank.operators.joins import broadcast_if_small
+
+    long_names = spark.createDataFrame([(i, "x" * 5000) for i in range(100)],
+                                       "geographical_location_oid long, geographical_location string")
+    facts = spark.range(1000).withColumnRenamed("id", "geographical_location_oid")
+
+    def broadcast_join(side):
+        buf = _io.StringIO()
+        with redirect_stdout(buf):
+            facts.join(side, "geographical_location_oid").explain()
+        return "BroadcastHashJoin" in buf.getvalue()
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        assert broadcast_join(broadcast_if_small(long_names))
+        assert not broadcast_join(broadcast_if_small(long_names, max_bytes=100_000))
+        assert not broadcast_join(broadcast_if_small(long_names, max_rows=50))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
