@@ -20,9 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ms_to_day
 from ..operators import dedup
 from ..operators import reviews as rv
-from ..schemas import DETECTION_ID, DETECTION_KEY
+from ..schemas import DETECTED_AT, DETECTION_ID, DETECTION_KEY, LOCATION_ID
 from ..session import work_path
 from ..sources.tables import read_detections, read_reviews
 
@@ -82,3 +83,23 @@ def false_alarm_model(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = train_false_alarm_model(spark, folder, work_path(spark, "false-alarm-model"))
     surv, _ = labeled_survivors(spark, folder)
     return score(model, surv)
+
+
+def review_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and UTC day: unreviewed survivors and how many of them are likely false alarms.
+
+    The model is trained as in ``false_alarm_model`` and scores only
+    survivors without any review row; ``expected_false_alarms`` sums their
+    scores, so analysts can start where confirmed work is most likely.
+    """
+    model, _ = train_false_alarm_model(spark, folder, work_path(spark, "false-alarm-model"))
+    surv, _ = labeled_survivors(spark, folder)
+    reviewed = read_reviews(spark, folder).select(*DETECTION_KEY).distinct()
+    open_ = surv.join(reviewed, DETECTION_KEY, "left_anti")
+    scored = model.transform(open_).select(
+        LOCATION_ID, ms_to_day(DETECTED_AT).alias("detection_day"),
+        vector_to_array("probability")[1].alias("__p"))
+    return scored.groupBy(LOCATION_ID, "detection_day").agg(
+        F.count(F.lit(1)).alias("unreviewed"),
+        F.sum("__p").alias("expected_false_alarms"),
+    )

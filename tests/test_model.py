@@ -42,3 +42,18 @@ def test_trains_after_spreading_queries_in_one_session(spark, sf001, scratch):
     distribution.hash_repartition(spark, sf001).collect()
     _, auc = m.train_false_alarm_model(spark, sf001, scratch + "/model")
     assert auc >= 0.62
+
+
+def test_review_backlog_counts_unreviewed_survivors(spark, sf001):
+    got = {(r.geographical_location_oid, r.detection_day): r for r in m.review_backlog(spark, sf001).collect()}
+    want = dict(((a, b), c) for a, b, c in duck(sf001).execute("""
+        WITH s AS (SELECT * FROM detections QUALIFY row_number() OVER (
+                     PARTITION BY geographical_location_oid, detection_oid
+                     ORDER BY timestamp_detected, video_camera_oid, item_name) = 1)
+        SELECT geographical_location_oid, CAST(epoch_ms(timestamp_detected) AS DATE), count(*)
+        FROM s WHERE NOT EXISTS (SELECT 1 FROM detection_reviews r
+                                 WHERE r.geographical_location_oid = s.geographical_location_oid
+                                   AND r.detection_oid = s.detection_oid)
+        GROUP BY 1, 2""").fetchall())
+    assert {k: r.unreviewed for k, r in got.items()} == want
+    assert all(0 <= r.expected_false_alarms <= r.unreviewed for r in got.values())
