@@ -120,15 +120,22 @@ class FeedSink:
 
     def process(self, df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
-        touched_path = self.path("_touched", f"epoch={epoch}")
-        df.select(*DETECTION_KEY, "best.*", "first_arrival", "latest_arrival").write.mode(
-            "overwrite").parquet(touched_path)
-        touched = spark.read.parquet(touched_path)
         prev, prev_mark = self.last_commit(spark, before=epoch)
-
-        order_new = F.struct(*[F.col(c) for c in self.order])
         changes_root = self.path("changes")
-        if prev is not None and parquet_exists(spark, changes_root):
+        change_path = self.path("changes", f"epoch={epoch}")
+        order_new = F.struct(*[F.col(c) for c in self.order])
+
+        if prev is None or not parquet_exists(spark, changes_root):
+            # Nothing recorded yet: every detection of the epoch is a change.
+            df.select(*DETECTION_KEY, "best.*", "latest_arrival").withColumn(
+                "old_item", F.lit(None).cast("string")).write.mode("overwrite").parquet(change_path)
+            changes = spark.read.parquet(change_path)
+            batch_mark = changes.agg(F.max("latest_arrival")).first()[0]
+        else:
+            touched_path = self.path("_touched", f"epoch={epoch}")
+            df.select(*DETECTION_KEY, "best.*", "first_arrival", "latest_arrival").write.mode(
+                "overwrite").parquet(touched_path)
+            touched = spark.read.parquet(touched_path)
             # A detection first seen after everything processed so far cannot be in
             # the changelog; only the others (re-deliveries) are looked up there.
             seen_before = F.coalesce(F.col("first_arrival") <= F.lit(prev_mark).cast("timestamp"), F.lit(True))
@@ -143,14 +150,10 @@ class FeedSink:
             )
             joined = again.join(latest, DETECTION_KEY, "left")
             moved = joined.where(F.col("__old").isNull() | (order_new < F.col("__old"))).drop("__old")
-            changed = fresh.unionByName(moved)
-        else:
-            changed = touched.withColumn("old_item", F.lit(None).cast("string"))
-        change_path = self.path("changes", f"epoch={epoch}")
-        changed.drop("first_arrival", "latest_arrival").write.mode("overwrite").parquet(change_path)
-        changes = spark.read.parquet(change_path)
+            fresh.unionByName(moved).drop("first_arrival").write.mode("overwrite").parquet(change_path)
+            changes = spark.read.parquet(change_path)
+            batch_mark = touched.agg(F.max("latest_arrival")).first()[0]
 
-        batch_mark = touched.agg(F.max("latest_arrival")).first()[0]
         marks = [m for m in (prev_mark, batch_mark) if m is not None]
         watermark = max(marks) if marks else None
         for handler in self.handlers:
@@ -167,7 +170,8 @@ class FeedSink:
         """The current surviving row of every detection, from committed epochs."""
         epochs = self.committed_epochs(spark)
         changes = spark.read.parquet(self.path("changes")).where(F.col("epoch").isin(epochs))
-        return least_per_key(changes, DETECTION_KEY, [F.col("epoch").desc()]).drop("epoch", "old_item")
+        return least_per_key(changes, DETECTION_KEY, [F.col("epoch").desc()]).drop(
+            "epoch", "old_item", "latest_arrival")
 
 
 def _snapshot(sink: FeedSink, spark: SparkSession, name: str, epoch: int | None) -> DataFrame | None:
