@@ -65,15 +65,31 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str | None =
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+# Largest per-group limit for which Catalyst plans a partial WindowGroupLimit
+# (spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
+GROUP_LIMIT_IN_PLAN = 1000
+# Hash buckets of the two-stage per-group top-N used above that limit.
+GROUP_LIMIT_BUCKETS = 64
+
+
 def top_n_per_group(df: DataFrame, groups: Sequence[str], n: int, order: Sequence[Column],
                     rank_col: str = "item_rank") -> DataFrame:
     """The first ``n`` rows of every group, ranked from 1 in each.
 
     The rank filter sits directly on ``row_number`` so Catalyst plans a
     partial ``WindowGroupLimit`` before the shuffle: a hot group sends at
-    most ``n`` rows per task, not all of its rows.
+    most ``n`` rows per task, not all of its rows.  Above the limit Catalyst
+    handles that way, rows are first ranked within hash buckets of the whole
+    row and only each bucket's first ``n`` compete in the final ranking, so
+    a group's final window holds at most ``n`` rows per bucket.  The result
+    is the same: a row among a group's first ``n`` is among its bucket's.
     """
     check_limit(n)
+    if n > GROUP_LIMIT_IN_PLAN:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(GROUP_LIMIT_BUCKETS))
+        within = Window.partitionBy(*groups, "__bucket").orderBy(*order)
+        df = (df.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(within))
+              .where(F.col("__r") <= n).drop("__bucket", "__r"))
     w = Window.partitionBy(*groups).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     return ranked.where(F.col(rank_col) <= n).withColumn(rank_col, F.col(rank_col).cast("bigint"))

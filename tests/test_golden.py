@@ -205,3 +205,16 @@ def test_large_top_n_ranks_without_task_memory(spark, monkeypatch):
     monkeypatch.setattr(r, "TOP_N_IN_MEMORY", 2)
     got = [tuple(x) for x in ranking.top_n(counts, 4, pair_order()).orderBy("item_rank").collect()]
     assert got == want
+
+
+def test_large_per_group_limit_uses_buckets_and_agrees(spark, monkeypatch, sf001):
+    from sightrank.operators import ranking as r
+    from sightrank.plans import ranking as plans
+
+    counts = plans.pair_counts(spark, sf001)
+    order = frequency_order("detection_count", "item_name")
+    want = sorted(tuple(x) for x in ranking.top_n_per_group(counts, ["geographical_location_oid"], 40, order).collect())
+    monkeypatch.setattr(r, "GROUP_LIMIT_IN_PLAN", 10)
+    monkeypatch.setattr(r, "GROUP_LIMIT_BUCKETS", 4)
+    got = sorted(tuple(x) for x in ranking.top_n_per_group(counts, ["geographical_location_oid"], 40, order).collect())
+    assert got == want
