@@ -218,3 +218,23 @@ def test_large_per_group_limit_uses_buckets_and_agrees(spark, monkeypatch, sf001
     monkeypatch.setattr(r, "GROUP_LIMIT_BUCKETS", 4)
     got = sorted(tuple(x) for x in ranking.top_n_per_group(counts, ["geographical_location_oid"], 40, order).collect())
     assert got == want
+
+
+def test_detection_copied_a_third_of_all_rows(spark):
+    # Made-up rows: detection 1 at location 10 re-sent 20,000 times, once with a lesser timestamp.
+    hot = [(10, 2, 1, "Item H", 500)] * 19_999 + [(10, 3, 1, "Item Q", 400)]
+    rest = [(20 + i % 7, 1, 1000 + i, f"Item {i % 13}", 100) for i in range(40_000)]
+    df = spark.createDataFrame(hot + rest, DETECTION_SCHEMA).repartition(16)
+    survivors = dedup.dedup_detections(df)
+    kept = survivors.where("geographical_location_oid = 10").collect()
+    assert [(r.detection_oid, r.item_name, r.timestamp_detected) for r in kept] == [(1, "Item Q", 400)]
+    assert survivors.count() == 40_001
+    top = top_global(df, 3)
+    assert [c for _, _, c, _ in top] == sorted((c for c in _counts(rest).values()), reverse=True)[:3]
+
+
+def _counts(rows):
+    out = {}
+    for loc, _, _, item, _ in rows:
+        out[(loc, item)] = out.get((loc, item), 0) + 1
+    return out
