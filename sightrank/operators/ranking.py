@@ -65,9 +65,17 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], rank_col: str | None =
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-# Largest per-group limit for which Catalyst plans a partial WindowGroupLimit
-# (spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
+# Largest per-group limit assumed to get a partial WindowGroupLimit when the
+# session does not say (spark.sql.optimizer.windowGroupLimitThreshold).
 GROUP_LIMIT_IN_PLAN = 1000
+
+
+def _group_limit_in_plan(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", None)
+    try:
+        return min(int(value), GROUP_LIMIT_IN_PLAN) if value is not None else GROUP_LIMIT_IN_PLAN
+    except ValueError:
+        return GROUP_LIMIT_IN_PLAN
 # Hash buckets of the two-stage per-group top-N used above that limit.
 GROUP_LIMIT_BUCKETS = 64
 
@@ -85,7 +93,7 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], n: int, order: Sequenc
     is the same: a row among a group's first ``n`` is among its bucket's.
     """
     check_limit(n)
-    if n > GROUP_LIMIT_IN_PLAN:
+    if n > _group_limit_in_plan(df):
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(GROUP_LIMIT_BUCKETS))
         within = Window.partitionBy(*groups, "__bucket").orderBy(*order)
         df = (df.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(within))
