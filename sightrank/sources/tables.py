@@ -50,3 +50,16 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, REVIEWS), REVIEW_SCHEMA)
+
+
+def save_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: list[str]) -> DataFrame:
+    """Store ``df`` as a catalog table at ``path``, bucketed and sorted on ``keys``.
+
+    Later scans of the table are already hash-partitioned on ``keys``, so an
+    aggregation, window or join on them (the dedup on (location, detection
+    id), the join with reviews) runs without a shuffle.  Choose ``buckets``
+    so that a bucket stays near a few hundred megabytes.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

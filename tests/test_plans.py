@@ -94,3 +94,16 @@ def test_partition_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * 1024 * 1024)
+
+
+def test_bucketed_detections_dedup_without_shuffle(spark, sf001, scratch):
+    from sightrank.operators import dedup
+    from sightrank.schemas import DETECTION_KEY
+    from sightrank.sources.tables import read_detections, save_bucketed
+
+    table = save_bucketed(read_detections(spark, sf001), "bucketed_detections", scratch + "/bucketed", 8,
+                          DETECTION_KEY)
+    survivors = dedup.dedup_detections(table)
+    assert not [n for n in nodes(plan(survivors)) if n[1] == "Exchange"]
+    assert survivors.count() == dedup.dedup_detections(read_detections(spark, sf001)).count()
+    spark.sql("DROP TABLE bucketed_detections")
