@@ -76,6 +76,8 @@ def _group_limit_in_plan(df: DataFrame) -> int:
         return min(int(value), GROUP_LIMIT_IN_PLAN) if value is not None else GROUP_LIMIT_IN_PLAN
     except ValueError:
         return GROUP_LIMIT_IN_PLAN
+
+
 # Hash buckets of the two-stage per-group top-N used above that limit.
 GROUP_LIMIT_BUCKETS = 64
 
