@@ -123,3 +123,18 @@ def test_broadcast_check_counts_bytes_as_well_as_rows(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_overwrite_refuses_a_path_its_own_plan_reads(spark, scratch):
+    from sightrank.sources.parquet import write_parquet_overwrite
+
+    path = scratch + "/t"
+    spark.range(5).write.parquet(path)
+    df = spark.read.parquet(path)
+    with pytest.raises(ValueError):
+        write_parquet_overwrite(df, path)
+    with pytest.raises(ValueError):
+        write_parquet_overwrite(df, scratch)
+    assert spark.read.parquet(path).count() == 5
+    write_parquet_overwrite(df, scratch + "/other")
+    assert spark.read.parquet(scratch + "/other").count() == 5
