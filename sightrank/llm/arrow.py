@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -33,8 +34,11 @@ def batch_rows(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[t
             yield from zip(*(column.to_pylist() for column in batch.slice(at, step).columns))
 
 
-def map_rows(function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> Callable:
-    """A function for ``mapInArrow`` from one that turns a partition's rows, read one by one, into output rows."""
-    def run(batches):
-        yield from row_batches(function(batch_rows(batches)), arrow_schema(ddl))
-    return run
+def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> DataFrame:
+    """``df.mapInArrow`` with a function that turns a partition's rows, read one by one, into output rows."""
+    schema = arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from row_batches(function(batch_rows(batches)), schema)
+
+    return df.mapInArrow(run, ddl)

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from sightrank.llm.storage import saved
+
 BLOCK_WORDS = 64      # words of a block
 SHARD_BLOCKS = 1024   # blocks of an output shard
 MAX_REPEATS = 3       # times that a source may be used in full
@@ -153,7 +155,7 @@ def numbered(docs: DataFrame, plan: pd.DataFrame, columns: str = "source string,
     """``docs`` with the plan's row of their source; the plan has one small row per source."""
     names = [part.split()[0] for part in columns.split(", ")]
     table = docs.sparkSession.createDataFrame(plan[names].astype(object).values.tolist(), columns)
-    return docs.join(table.withColumnRenamed("source", "plan_source"),
+    return docs.join(F.broadcast(table).withColumnRenamed("source", "plan_source"),
                      F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
 
@@ -168,11 +170,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Documents without words are taken 0 times.  Rows that repeat a ``doc_id`` share what is taken of it.
     An empty table gives no rows.
     """
-    sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"))
+    sized = saved(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")))
     plan = source_plan(sized)
     known = numbered(sized, plan)
     uses = draw_slots(docs.sparkSession, plan).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
-    taken = pack(known).join(uses, ["source_no", "block"]).groupBy("doc_id").agg(
+    taken = pack(known).join(uses.hint("merge"), ["source_no", "block"]).groupBy("doc_id").agg(
         F.sum(F.col("words") * F.col("uses")).alias("taken"))
     return known.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from sightrank.llm.storage import saved
 from sightrank.llm.vocabulary import encoding, read_ranks
 
 # Lengths summed in one window; the totals of these groups are summed in a second, much smaller one.
@@ -61,4 +62,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``context_limits`` of all documents under the public 50k byte vocabulary."""
-    return context_limits(length_histogram(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_ranks()))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return context_limits(saved(length_histogram(docs, read_ranks())))
