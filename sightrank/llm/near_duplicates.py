@@ -19,6 +19,7 @@ from sightrank.llm.arrow import map_rows
 from sightrank.llm.components import components
 from sightrank.llm.shingles import mixed, shingle_hashes, word_hashes
 from sightrank.llm.storage import saved
+from sightrank.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -93,17 +94,22 @@ class Group:
         return excess
 
     def connecting_pairs(self) -> Iterator[tuple[int, int]]:
-        """As few possible pairs as connect all that are connected, the most alike first."""
-        left = np.ones(len(self.ids), bool)
-        best, source = np.ones(len(self.ids), np.int64), np.zeros(len(self.ids), np.int64)
+        """As few possible pairs as connect all that are connected, the most alike first.
+
+        Equally alike pairs are ordered by a hash, so that overlapping groups choose the same ones.
+        """
+        none = np.int64(1 << 20)  # weights below it stand for an excess of at most 0
+        left, source = np.ones(len(self.ids), bool), np.zeros(len(self.ids), np.int64)
+        best = np.full(len(self.ids), none)
         for _ in range(len(self.ids)):
-            i = int(np.where(left, best, 2).argmin())
-            if best[i] <= 0:
-                yield int(self.ids[source[i]]), int(self.ids[i])
+            i = int(np.where(left, best, none + 1).argmin())
+            if best[i] < none:
+                yield tuple(sorted((int(self.ids[source[i]]), int(self.ids[i]))))
             left[i] = False
-            excess = self.excess(i)
-            closer = excess < best
-            best[closer], source[closer] = excess[closer], i
+            order = mixed((self.ids ^ self.ids[i]).astype(np.uint64)) >> np.uint64(44)
+            weight = self.excess(i) * none + order.astype(np.int64)
+            closer = weight < best
+            best[closer], source[closer] = weight[closer], i
 
     def all_pairs(self) -> Iterator[tuple[int, int]]:
         """All possible pairs of documents with different labels."""
@@ -111,7 +117,7 @@ class Group:
             return
         for i in range(len(self.ids) - 1):
             for j in np.flatnonzero(self.excess(i)[i + 1:] <= 0):
-                yield int(self.ids[i]), int(self.ids[i + 1 + j])
+                yield tuple(sorted((int(self.ids[i]), int(self.ids[i + 1 + j]))))
 
 
 def _groups(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -141,8 +147,9 @@ def candidate_pairs(members: DataFrame, percent: int, connecting: bool) -> DataF
 
 def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets are ``percent`` similar, compared exactly."""
+    pairs = saved(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = map_rows(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"),
+    sets = map_rows(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi"),
                     lambda rows: ((doc_id, shingle_set(text, words).tobytes()) for doc_id, text in rows),
                     "doc_id long, shingles binary")
     sets = saved(sets)
@@ -158,6 +165,10 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return map_rows(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_set", "b_set"), run, "a long, b long")
 
 
+def _digest(doc_id: int, shingles: np.ndarray) -> tuple[int, int, bytes | None]:
+    return doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: documents linked by similar shingle sets share a component.
 
@@ -167,34 +178,41 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     No link between different texts is missed; equal sets are joined once, and a group that is already
     connected isn't compared again.
     """
-    def features(rows: Iterator[tuple]) -> Iterator[tuple]:
+    docs = docs.select("doc_id", "text")
+    known = saved(map_rows(docs, lambda rows: (_digest(doc_id, shingle_set(text, words)) for doc_id, text in rows),
+                           "doc_id long, size long, digest binary"))
+    sets = known.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
+    copies = saved(known.join(sets, "digest").filter("doc_id != id").select("doc_id"))
+    different = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
+
+    def keys(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            parts = list(block_keys(shingle_set(text, words), percent))
+            if parts:
+                yield doc_id, np.concatenate(parts).astype(np.int64)
+
+    def sketches(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             shingles = shingle_set(text, words)
-            if not len(shingles):
-                yield doc_id, 0, None, None, None
-                continue
-            keys = [k for part in block_keys(shingles, percent) for k in part.astype(np.int64).tolist()]
-            yield (doc_id, len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), keys,
-                   parity_sketch(shingles))
-
-    known = saved(map_rows(docs.select("doc_id", "text"), features,
-                           "doc_id long, size long, digest binary, keys array<long>, sketch binary"))
-    sets = saved(known.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("keys").alias("keys"),
-        F.first("sketch").alias("sketch")))
+            yield doc_id, len(shingles), parity_sketch(shingles)
 
     # Documents that meet on a key; groups that many keys make alike are kept once.
     same_key = Window.partitionBy("key")
-    runs = sets.select("id", F.explode("keys").alias("key")).select(
+    keyed = map_rows(different, keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
+    runs = keyed.select(
         "id", F.count(F.lit(1)).over(same_key).alias("n"),
         F.bit_xor(F.xxhash64("id")).over(same_key).alias("members")).filter("n > 1").select(
         F.xxhash64("members", "n").alias("run"), "id").distinct()
+    runs = saved(runs)
+    met = runs.select(F.col("id").alias("doc_id")).distinct()
+    sketched = map_rows(different.join(broadcast_if_small(met), "doc_id", "left_semi"), sketches,
+                        "id long, size long, sketch binary")
     place = Window.partitionBy("run")
     tiled = runs.select("run", "id", F.expr(f"(row_number() over (partition by run order by id) - 1) div {TILE}").alias("tile"),
                         F.count(F.lit(1)).over(place).alias("n"))
     tiled = tiled.select("run", "id", "tile", F.explode(F.expr(f"sequence(0L, (n - 1) div {TILE})")).alias("with"))
     members = saved(tiled.select("run", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"),
-                                 "tile", "id").join(sets.select("id", "size", "sketch"), "id"))
+                                 "tile", "id").join(sketched, "id"))
 
     linked = saved(similar(candidate_pairs(members.withColumn("label", F.col("id")), percent, True), docs, words, percent))
     first = components(linked)
