@@ -9,22 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_ROWS = 10_000
+BATCH_BYTES = 8_000_000
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a Spark DDL string."""
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def row_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of at most ``size`` of the given rows."""
+def row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of the given rows, each of at most ``BATCH_ROWS`` rows and about ``BATCH_BYTES`` of texts."""
     held: list[tuple] = []
+    size = 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
     for row in rows:
         held.append(row)
-        if len(held) >= size:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-            held = []
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if len(held) >= BATCH_ROWS or size >= BATCH_BYTES:
+            yield batch()
+            held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+        yield batch()
 
 
 def batch_rows(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tuple]:

@@ -21,6 +21,8 @@ from sightrank.llm.arrow import map_rows
 
 PART_CHARS = 150     # longer paragraphs are cut into parts of so many characters
 SMALLEST = 4         # cells in a row of the smallest table
+CELLS_PER_DIGEST = 1.8   # below 1.22 peeling fails, and close above it takes many rounds
+MOST_FILLED = 0.8        # share of cells in use beyond which a subtracted table isn't worth peeling
 CHECK_BITS = np.uint64(24)
 CHECK_MASK = np.uint64((1 << 24) - 1)
 SPREAD, ROW_SHIFT = np.uint64(0x9E3779B97F4A7C15), np.array([[24], [37], [50]], np.uint64)
@@ -117,7 +119,7 @@ class Table:
 def fingerprint(text: str) -> str:
     """The text's table, as Base64: the smallest from which all its digests can be recovered, in powers of two."""
     keys, size = digests(text), SMALLEST
-    while 3 * size < 1.3 * len(keys):
+    while 3 * size < CELLS_PER_DIGEST * len(keys):
         size *= 2
     while (table := Table.of(keys, size)).copy().peel() is None:
         size *= 2
@@ -131,9 +133,12 @@ def differing(one: str, other: str) -> tuple[np.ndarray, int]:
     """
     a, b = Table.read(one), Table.read(other)
     total, size = int(a.counts[:a.size].sum() + b.counts[:b.size].sum()), min(a.size, b.size)
-    while (found := a.resized(size).minus(b.resized(size)).peel()) is None:
+    while True:
+        rest = a.resized(size).minus(b.resized(size))
+        found = None if np.count_nonzero(rest.keys) > MOST_FILLED * len(rest.keys) else rest.peel()
+        if found is not None:
+            return found, total
         size *= 2
-    return found, total
 
 
 def likeness(one: str, other: str) -> float:
