@@ -8,7 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from sightrank.llm.arrow import map_rows
 from sightrank.llm.storage import saved
+from sightrank.operators.joins import broadcast_if_small
 
 BLOCK_WORDS = 64      # words of a block
 SHARD_BLOCKS = 1024   # blocks of an output shard
@@ -53,11 +55,10 @@ def source_plan(docs: DataFrame, weights: Iterable[float] = (1, 2, 3), block_wor
         round(t * b / s) if s else 0 for t, b, s in zip(targets, blocks, sizes)])
 
 
-def pack(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Cut every source's documents, laid end to end, into blocks: ``(source_no, block, doc_id, first, words)``.
+def placed(docs: DataFrame) -> DataFrame:
+    """``(source_no, doc_id, size, start)``: where each document starts when a source's are laid end to end.
 
-    A piece holds ``words`` words of a document from its ``first`` (counted from 0).  Positions are
-    summed within bins of a source and over bins, so that no task sees a whole source.
+    Positions are summed within bins of a source and over bins, so that no task sees a whole source.
     """
     keys = ["source_no", "bin"]
     binned = docs.filter("size > 0").select("source_no", "doc_id", "size",
@@ -66,15 +67,38 @@ def pack(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     bins = binned.groupBy(keys).agg(F.sum("size").alias("words")).select(
         *keys, F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
     inside = Window.partitionBy(keys).orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = binned.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(bins, keys).select(
+    return binned.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(bins, keys).select(
         "source_no", "doc_id", "size", (F.col("start") + F.col("offset")).alias("start"))
+
+
+def pack(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``(source_no, block, doc_id, words)``: how many words of each document lie in which block of its source."""
     n = block_words
-    return placed.select("*", F.explode(F.expr(f"sequence(start div {n}, (start + size - 1) div {n})")).alias("block")).select(
+    blocks = F.explode(F.expr(f"sequence(start div {n}, (start + size - 1) div {n})")).alias("block")
+    return placed(docs).select("*", blocks).select(
         "source_no", "block", "doc_id",
-        F.expr(f"greatest(block * {n} - start, 0)").alias("first"),
         F.expr(f"least(start + size, (block + 1) * {n}) - greatest(start, block * {n})").alias("words"))
 
 
+def block_texts(docs: DataFrame, known: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``(source_no, block, doc_ids, text)``: the blocks' words with one space between them, and whose they are."""
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for source_no, doc_id, start, text in rows:
+            words, at = text.encode("utf-8", "surrogatepass").split(), 0  # bytes split at ASCII white space only
+            while at < len(words):
+                block, inside = divmod(start + at, block_words)
+                part = words[at:at + block_words - inside]
+                yield source_no, block, inside, doc_id, b" ".join(part).decode("utf-8", "surrogatepass")
+                at += len(part)
+
+    starts = placed(known).select("source_no", "doc_id", "start")
+    pieces = map_rows(docs.select("doc_id", "text").join(broadcast_if_small(saved(starts)), "doc_id").select(
+        "source_no", "doc_id", "start", "text"), cut, "source_no int, block long, at int, doc_id long, text string")
+    parts = F.sort_array(F.collect_list(F.struct("at", "doc_id", "text")))
+    return pieces.groupBy("source_no", "block").agg(parts.alias("parts")).select(
+        "source_no", "block", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))
+
+
 def _split(left: np.ndarray, draws: int, rng: np.random.Generator) -> np.ndarray:
     """How many of ``draws`` blocks, drawn without replacement, fall on each source with ``left`` blocks to place."""
     total = int(left.sum())
@@ -150,11 +174,11 @@ def draw_slots(spark: SparkSession, plan: pd.DataFrame, shard_blocks: int = SHAR
     return spark.range(shards).mapInPandas(draw, "shard long, slot long, source_no int, block long")
 
 
-def numbered(docs: DataFrame, plan: pd.DataFrame, columns: str = "source string, source_no int, source_size long, target double",
-             ) -> DataFrame:
+def numbered(docs: DataFrame, plan: pd.DataFrame) -> DataFrame:
     """``docs`` with the plan's row of their source; the plan has one small row per source."""
-    names = [part.split()[0] for part in columns.split(", ")]
-    table = docs.sparkSession.createDataFrame(plan[names].astype(object).values.tolist(), columns)
+    table = docs.sparkSession.createDataFrame(
+        plan[["source", "source_no", "source_size", "target"]].astype(object).values.tolist(),
+        "source string, source_no int, source_size long, target double")
     return docs.join(F.broadcast(table).withColumnRenamed("source", "plan_source"),
                      F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
@@ -164,15 +188,20 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _planned(docs: DataFrame) -> tuple[DataFrame, pd.DataFrame]:
+    """Sizes of the documents beside their source's row of the plan, and the plan."""
+    sized = saved(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")))
+    plan = source_plan(sized)
+    return numbered(sized, plan), plan
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Per document its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` by the mix.
 
     Documents without words are taken 0 times.  Rows that repeat a ``doc_id`` share what is taken of it.
     An empty table gives no rows.
     """
-    sized = saved(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")))
-    plan = source_plan(sized)
-    known = numbered(sized, plan)
+    known, plan = _planned(docs)
     uses = draw_slots(docs.sparkSession, plan).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
     taken = pack(known).join(uses.hint("merge"), ["source_no", "block"]).groupBy("doc_id").agg(
         F.sum(F.col("words") * F.col("uses")).alias("taken"))
@@ -180,6 +209,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def mixed_blocks(docs: DataFrame) -> DataFrame:
+    """The mix itself: ``(shard, slot, source_no, doc_ids, text)``, one block of text at every slot of every shard."""
+    known, plan = _planned(docs)
+    slots = draw_slots(docs.sparkSession, plan)
+    return block_texts(docs, known).join(slots.hint("merge"), ["source_no", "block"]).select(
+        "shard", "slot", "source_no", "doc_ids", "text")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``mixed_documents`` of all documents, sources weighted 1, 2, 3 in turn."""
     return mixed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
