@@ -39,13 +39,17 @@ def _sink(state: str) -> FeedSink:
 
 
 def _as_updates(rows: DataFrame, arrival: str | None) -> DataFrame:
-    """One least row per detection, shaped like the streaming updates."""
+    """One least row per detection, shaped like the streaming updates.
+
+    ``first_arrival`` stays null, so that every detection is looked up among those merged before: a
+    message may arrive again long after its first delivery was counted.
+    """
     best = dedup.least_per_key(rows, DETECTION_KEY, survivor_order())
     received = F.col(arrival) if arrival else F.lit(None).cast("timestamp")
     return best.select(
         *DETECTION_KEY,
         F.struct(DETECTED_AT, CAMERA_ID, ITEM, received.alias("received_at")).alias("best"),
-        received.alias("first_arrival"),
+        F.lit(None).cast("timestamp").alias("first_arrival"),
         received.alias("latest_arrival"),
     )
 

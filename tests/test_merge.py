@@ -53,3 +53,15 @@ def test_redone_version_changes_no_count(spark, odd, scratch):
         "received_at").dropna()
     q._sink(scratch).process(q._as_updates(rows, "received_at"), q._latest_version(spark, scratch) + 1)
     assert sorted(spark_rows(q.read_counts(spark, scratch))) == before
+
+
+def test_message_that_arrives_again_is_counted_once(spark, scratch):
+    columns = ("batch_id long, received_at string, geographical_location_oid long, video_camera_oid long, "
+               "detection_oid long, item_name string, timestamp_detected long")
+    feed = spark.createDataFrame([(1, "2026-03-02 00:00:00", 1, 5, 10, "cat", 50), (2, "2026-03-03 00:00:00", 1, 5, 10, "cat", 50)],
+                                 columns).withColumn("received_at", F.col("received_at").cast("timestamp"))
+    q.init_counts(spark, scratch, feed.select("geographical_location_oid", "video_camera_oid", "detection_oid",
+                                              "item_name", "timestamp_detected").limit(0))
+    for batch in (1, 2):
+        q.merge_pending(spark, scratch, feed, through_batch=batch)
+        assert [r.detection_count for r in q.read_counts(spark, scratch).collect()] == [1]
