@@ -72,10 +72,12 @@ def item_rank_stability(spark: SparkSession, folder: str, n: int = 5) -> DataFra
     """Per location: how many of its daily top ``n`` items are new from one active day to the next.
 
     Steady locations keep their top items; noisy cameras or changing scenes
-    show many newcomers.  Daily top lists hold at most ``n`` items, and the
+    show many newcomers.  Detections outside the reporting window, which come
+    from faulty clocks, would add days that never were.  Daily top lists hold at most ``n`` items, and the
     day-to-day comparison runs over one row per (location, day).
     """
-    surv = dedup.dedup_detections(read_detections(spark, folder)).withColumn(
+    surv = dedup.dedup_detections(read_detections(spark, folder)).where(
+        (F.col(DETECTED_AT) >= REPORTING_START_MS) & (F.col(DETECTED_AT) < REPORTING_END_MS)).withColumn(
         "detection_day", ms_to_day(DETECTED_AT))
     counts = ranking.count_by(surv, [LOCATION_ID, "detection_day", ITEM])
     top = ranking.top_n_per_group(counts, [LOCATION_ID, "detection_day"], n,
@@ -93,7 +95,8 @@ def item_rank_stability(spark: SparkSession, folder: str, n: int = 5) -> DataFra
 
 ITEM_RANK_STABILITY_SQL = f"""WITH {SURVIVORS_CTE},
 d AS (SELECT geographical_location_oid, CAST(epoch_ms(timestamp_detected) AS DATE) AS detection_day, item_name
-      FROM survivors),
+      FROM survivors
+      WHERE timestamp_detected >= {REPORTING_START_MS} AND timestamp_detected < {REPORTING_END_MS}),
 top AS (SELECT geographical_location_oid, detection_day, item_name,
                row_number() OVER (PARTITION BY geographical_location_oid, detection_day
                                   ORDER BY count(*) DESC, item_name) AS r
