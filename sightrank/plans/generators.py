@@ -52,9 +52,13 @@ def gen_item_ranks(spark: SparkSession, folder: str, seed: int = GENERATOR_SEED)
 
 def write_sample_tables(spark: SparkSession, output: str, rows: int, locations: int,
                         hot_share: float = 0.5, seed: int = GENERATOR_SEED) -> tuple[str, str]:
-    """Write sample ``detections`` and ``locations`` tables under ``output``."""
+    """Write sample ``detections`` and ``locations`` tables under ``output``.
+
+    Ids are drawn from a pool that is 1,000 smaller than the table, or half its size if the table is
+    small, so that some repeat and others don't.
+    """
     det, loc = gen.sample_tables(spark, rows, locations, seed, hot_share=hot_share,
-                                 cut=min(1000, max(0, rows - 1)))
+                                 cut=min(1000, rows // 2))
     det_path, loc_path = f"{output.rstrip('/')}/detections.parquet", f"{output.rstrip('/')}/locations.parquet"
     det.write.mode("overwrite").parquet(det_path)
     loc.write.mode("overwrite").parquet(loc_path)
