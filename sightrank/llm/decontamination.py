@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sightrank.llm.arrow import map_rows
 from sightrank.llm.shingles import LETTERS_AND_DIGITS, mixed, shingle_hashes, word_hashes
+from sightrank.llm.storage import saved
 from sightrank.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -141,7 +142,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    held = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+    held = saved(benchmark_leaks(docs, benchmark).select("doc_id").distinct())
     return docs.join(broadcast_if_small(held), "doc_id", "left_anti").select(docs.columns)
 
 
