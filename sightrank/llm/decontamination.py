@@ -16,8 +16,9 @@ from sightrank.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BITS = 256                 # of a fingerprint, cut into blocks of 8 bits
-RADIUS = BITS // 8 - 1     # fingerprints that differ in so many bits still share a block
+BITS = 256                 # of a fingerprint
+RADIUS = 80                # differing bits up to which texts are compared exactly; unrelated ones differ in about 128
+PAIRS = 1 << 18            # fingerprints compared in one go
 PASS_CHARS = 64_000_000    # benchmark text that one pass over the documents compares
 
 
@@ -71,19 +72,13 @@ class PassageIndex:
         self.shingles, self.lengths = shingles[order], lengths[order]
 
     def candidates(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """``(window, item)`` of all windows within ``RADIUS`` bits of an item of that many words.
-
-        Two fingerprints within the radius agree in at least one block; only pairs that do are compared in full.
-        """
-        _, items, _ = self.sizes[size]
-        pairs = []
-        for block in range(BITS // 8):
-            order = np.argsort(items[:, block], kind="stable")
-            window, item = _ranges(items[order, block], prints[:, block])
-            pairs.append(window * len(items) + order[item])
-        window, item = np.divmod(np.unique(np.concatenate(pairs)), len(items))
-        near = np.bitwise_count(prints[window] ^ items[item]).sum(axis=1) <= RADIUS
-        yield from zip(window[near].tolist(), item[near].tolist())
+        """``(window, item)`` of all windows within ``RADIUS`` bits of an item of that many words."""
+        items, windows = self.sizes[size][1].view(np.uint64), prints.view(np.uint64)
+        step = max(1, PAIRS // len(items))
+        for low in range(0, len(windows), step):
+            apart = np.bitwise_count(windows[low:low + step, None] ^ items).sum(axis=2, dtype=np.int64)
+            window, item = np.nonzero(apart <= RADIUS)
+            yield from zip((window + low).tolist(), item.tolist())
 
     def find(self, text: str) -> Iterator[tuple[int, float, int, int]]:
         """``(item_id, similarity, first word, words)`` of the best window of each item that the text holds.
