@@ -98,13 +98,12 @@ class PassageIndex:
             for part in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * size) + 1):
                 low = max(0, int(part[0]) + SHINGLE_WORDS - size)
                 region = words[low:int(part[-1]) + size]
-                if len(region) < size:
-                    continue
-                for window, item in self.candidates(window_fingerprints(region, size), size):
+                span = min(size, len(region))  # a text shorter than the item is compared whole
+                for window, item in self.candidates(window_fingerprints(region, span), size):
                     at = low + window
-                    alike = similarity(shingles[at:at + size - SHINGLE_WORDS + 1], wanted[item])
+                    alike = similarity(shingles[at:at + span - SHINGLE_WORDS + 1], wanted[item])
                     if alike >= MIN_SIMILARITY and alike > best.get(ids[item], (0,))[0]:
-                        best[ids[item]] = alike, at, size
+                        best[ids[item]] = alike, at, span
         for item_id, found in sorted(best.items()):
             yield item_id, *found
 
@@ -113,8 +112,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, words)``: where documents hold benchmark items.
 
     A document holds an item if a window of as many words has at least 0.8 of weighted shingle similarity
-    with it; the best window is given.  Words are runs of letters and digits, ASCII letters in either case.
-    Items of fewer than five words and null texts match nothing.  The benchmark is compared in slices of a
+    with it; the best window is given.  A document shorter than the item is one window.  Words are runs of
+    letters and digits, ASCII letters in either case.  Items of fewer than five words and null texts match nothing.  The benchmark is compared in slices of a
     fixed size, so what is sent to the tasks stays small however large it is.
     """
     texts = benchmark.select("item_id", "text")
