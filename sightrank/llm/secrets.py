@@ -22,11 +22,14 @@ HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 # A random string has at most so many characters per token; names and words have more.
 MAX_CHARS_PER_TOKEN = 2.0
-# Known digests and identifiers: hexadecimal of a digest's length, UUIDs, and names made of words and short numbers.
+# Known digests and identifiers: hexadecimal of a digest's length, and UUIDs.
 KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
-    r"|(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++(?![A-Za-z])|[+/_=-]++)++")
+    r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})")
+# Names made of words and short numbers, such as dates: only their letters can hold a key.
+NAME = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++(?![A-Za-z])|[+/_=-]++)++")
+LETTERS = re.compile(r"[A-Za-z]+")
+KEY_CHARS = 16
 
 
 def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
@@ -52,6 +55,11 @@ def random_spans(text: str, ranks: bytes,
         found = m.group()
         if KNOWN.fullmatch(found):
             continue
+        if NAME.fullmatch(found):
+            words = LETTERS.findall(found)
+            if sum(map(len, words)) < KEY_CHARS:
+                continue
+            found = "_".join(words)
         if len(found) <= max_chars_per_token * len(encoding(ranks).encode_ordinary(found)):
             yield m.start(), 3, m.end()
 
