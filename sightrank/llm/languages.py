@@ -102,15 +102,18 @@ def phrases(pieces: np.ndarray, parser: np.ndarray) -> np.ndarray:
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> LanguageModels:
     """Models of every non-null ``lang`` in ``labelled``, from a bounded sample.
 
-    Per language the sample is ``sample_chars`` characters from each of ``sample_docs`` documents, both
+    Per language the sample is ``sample_chars`` characters from each of ``sample_docs`` different texts, both
     chosen by a hash of the text, so that the same rows always give the same models.
     """
     pick = F.xxhash64("text")
     start = F.pmod(pick, F.greatest(F.length("text") - sample_chars, F.lit(1))).cast("int") + 1
-    chosen = labelled.filter("lang is not null and text is not null").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(pick))).filter(F.col("place") <= sample_docs)
+    known = labelled.filter("lang is not null and text is not null").select("lang", "text", pick.alias("pick"))
+    picks = known.select("lang", "pick").distinct().withColumn(
+        "place", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).filter(F.col("place") <= sample_docs)
+    chosen = known.join(F.broadcast(picks), ["lang", "pick"]).select(
+        "lang", "pick", F.substr("text", start, F.lit(sample_chars)).alias("part")).dropDuplicates(["lang", "pick"])
     samples: dict[str, list[str]] = {}
-    for lang, part in sorted(chosen.select("lang", F.substr("text", start, F.lit(sample_chars))).collect()):
+    for lang, part in sorted(chosen.select("lang", "part").collect()):
         samples.setdefault(lang, []).append(part)
     table = symbol_table(part for parts in samples.values() for part in parts)
     return LanguageModels(list(samples), table, [
