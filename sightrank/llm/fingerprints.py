@@ -2,15 +2,14 @@
 
 A table has three rows of cells.  Every paragraph adds 1 and its digest to one cell of each row.  Subtracting
 the tables of two versions cancels the paragraphs they share; cells left with one paragraph give up its
-digest, which frees further cells, until all differing digests are known.  Digests carry a checksum of
-their own, which tells a single one from a mixture.
+digest, which frees further cells, until all differing digests are known.  Cells also add up checksums of
+their digests, which tell a single one from a mixture.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,14 +17,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sightrank.llm.arrow import map_rows
+from sightrank.llm.shingles import mixed
 
 PART_CHARS = 150     # longer paragraphs are cut into parts of so many characters
 SMALLEST = 4         # cells in a row of the smallest table
 CELLS_PER_DIGEST = 1.8   # below 1.22 peeling fails, and close above it takes many rounds
 MOST_FILLED = 0.8        # share of cells in use beyond which a subtracted table isn't worth peeling
-CHECK_BITS = np.uint64(24)
-CHECK_MASK = np.uint64((1 << 24) - 1)
-SPREAD, ROW_SHIFT = np.uint64(0x9E3779B97F4A7C15), np.array([[24], [37], [50]], np.uint64)
+ROWS = np.array([[1], [2], [3]], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+CELL = np.dtype([("count", "<i4"), ("key", "<u8"), ("check", "<u4")])
 
 
 def paragraphs(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
@@ -37,51 +36,54 @@ def paragraphs(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
 
 def digests(text: str) -> np.ndarray:
     """A 64-bit digest of each paragraph; the second and later copies of one have digests of their own."""
-    parts = list(paragraphs(text))
-    if len(set(parts)) < len(parts):
-        seen: Counter[str] = Counter()
-        for i, part in enumerate(parts):
-            seen[part] += 1
-            parts[i] = f"{seen[part]}\n{part}" if seen[part] > 1 else part
-    raw = b"".join(hashlib.blake2b(part.encode("utf-8", "surrogatepass"), digest_size=8).digest() for part in parts)
-    values = np.frombuffer(raw, "<u8") & ~CHECK_MASK
-    return values | _checksum(values)
+    raw = b"".join(hashlib.blake2b(part.encode("utf-8", "surrogatepass"), digest_size=8).digest() for part in paragraphs(text))
+    values = np.frombuffer(raw, "<u8")
+    while len(repeated := _repeats(values)):
+        values = values.copy()
+        values[repeated] = mixed(values[repeated] + np.uint64(1))
+    return values
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """Places of all but the first of equal values."""
+    order = np.argsort(values, kind="stable")
+    return order[1:][values[order[1:]] == values[order[:-1]]]
 
 
 def _checksum(values: np.ndarray) -> np.ndarray:
-    return (values * SPREAD >> CHECK_BITS) * SPREAD >> (np.uint64(64) - CHECK_BITS)
+    return (mixed(values) >> np.uint64(32)).astype(np.uint32)
 
 
 class Table:
-    """Three rows of ``size`` cells, one after the other: how many paragraphs each holds, and their digests XORed."""
+    """Three rows of ``size`` cells: how many paragraphs each holds, and their digests and checksums XORed."""
 
-    def __init__(self, counts: np.ndarray, keys: np.ndarray):
-        self.counts, self.keys, self.size = counts, keys, len(counts) // 3
+    def __init__(self, counts: np.ndarray, keys: np.ndarray, checks: np.ndarray):
+        self.counts, self.keys, self.checks, self.size = counts, keys, checks, len(counts) // 3
 
     @staticmethod
     def of(keys: np.ndarray, size: int) -> Table:
-        table = Table(np.zeros(3 * size, np.int64), np.zeros(3 * size, np.uint64))
+        table = Table(np.zeros(3 * size, np.int64), np.zeros(3 * size, np.uint64), np.zeros(3 * size, np.uint32))
         table.change(keys, np.ones(len(keys), np.int64))
         return table
 
     def change(self, keys: np.ndarray, signs: np.ndarray) -> None:
-        """Add digests, or with sign -1 take them out; each row reads the cell from other bits of the digest."""
-        cells = ((keys >> ROW_SHIFT) & np.uint64(self.size - 1)).astype(np.int64)
+        """Add digests, or with sign -1 take them out; each row spreads them in its own way."""
+        cells = (mixed(keys + ROWS) & np.uint64(self.size - 1)).astype(np.int64)
         cells += np.array([[0], [self.size], [2 * self.size]])
         cells = cells.ravel()
         np.add.at(self.counts, cells, np.concatenate((signs, signs, signs)))
         np.bitwise_xor.at(self.keys, cells, np.concatenate((keys, keys, keys)))
+        np.bitwise_xor.at(self.checks, cells, np.tile(_checksum(keys), 3))
 
     def minus(self, other: Table) -> Table:
-        return Table(self.counts - other.counts, self.keys ^ other.keys)
+        return Table(self.counts - other.counts, self.keys ^ other.keys, self.checks ^ other.checks)
 
     def peel(self) -> np.ndarray | None:
         """All digests in a (subtracted) table, or None if it holds too many to tell apart.  Empties the table."""
         found = []
         for _ in range(len(self.counts) + 1):
             single = np.flatnonzero(np.abs(self.counts) == 1)
-            keys = self.keys[single]
-            single = single[_checksum(keys & ~CHECK_MASK) == keys & CHECK_MASK]
+            single = single[_checksum(self.keys[single]) == self.checks[single]]
             if not len(single):
                 break
             single = single[self.keys[single].argsort()]  # a digest may stand alone in several rows
@@ -95,7 +97,7 @@ class Table:
         return np.concatenate(found) if found else np.empty(0, np.uint64)
 
     def copy(self) -> Table:
-        return Table(self.counts.copy(), self.keys.copy())
+        return Table(self.counts.copy(), self.keys.copy(), self.checks.copy())
 
     def resized(self, size: int) -> Table:
         """The same digests in rows of ``size`` cells: halves of a larger table add up to a smaller one."""
@@ -103,16 +105,18 @@ class Table:
             return Table.of(self.copy().peel(), size)
         shape = (3, self.size // size, size)
         return Table(self.counts.reshape(shape).sum(axis=1).ravel(),
-                     np.bitwise_xor.reduce(self.keys.reshape(shape), axis=1).ravel())
+                     np.bitwise_xor.reduce(self.keys.reshape(shape), axis=1).ravel(),
+                     np.bitwise_xor.reduce(self.checks.reshape(shape), axis=1).ravel())
 
     def text(self) -> str:
-        return base64.b64encode(self.counts.astype("<i2").tobytes() + self.keys.astype("<u8").tobytes()).decode()
+        cells = np.empty(len(self.counts), CELL)
+        cells["count"], cells["key"], cells["check"] = self.counts, self.keys, self.checks
+        return base64.b64encode(cells.tobytes()).decode()
 
     @staticmethod
     def read(text: str) -> Table:
-        data = base64.b64decode(text)
-        cells = len(data) // 10
-        return Table(np.frombuffer(data, "<i2", cells).astype(np.int64), np.frombuffer(data, "<u8", cells, 2 * cells))
+        cells = np.frombuffer(base64.b64decode(text), CELL)
+        return Table(cells["count"].astype(np.int64), cells["key"].copy(), cells["check"].copy())
 
 
 @lru_cache(maxsize=8)

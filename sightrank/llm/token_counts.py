@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sightrank.llm.storage import saved
@@ -12,12 +15,31 @@ from sightrank.llm.vocabulary import encoding, read_ranks
 LENGTHS_PER_GROUP = 4096
 
 
+# White space as the vocabulary's split pattern knows it; the pattern itself fails on runs of about a million.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def count_tokens(text: str, encoder: tiktoken.Encoding) -> int:
+    """Tokens of a text.  A very long gap is one piece, but for its last character if a word follows."""
+    total, start = 0, 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        total += len(encoder.encode_ordinary(text[start:gap.start()])) + gap_tokens(text[gap.start():end], encoder)
+        start = end
+    return total + len(encoder.encode_ordinary(text[start:]))
+
+
+def gap_tokens(gap: str, encoder: tiktoken.Encoding) -> int:
+    """Tokens of one piece of white space, which isn't split before its bytes are merged."""
+    return len(encoder._encode_single_piece(gap.encode()))
+
+
 def token_length(text: Column | str, ranks: bytes) -> Column:
     """Number of tokens of a text under the vocabulary; null and empty texts have 0."""
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoding(ranks).encode_ordinary
-        return texts.map(lambda text: len(encode(text)) if text else 0).astype("int64")
+        encoder = encoding(ranks)
+        return texts.map(lambda text: count_tokens(text, encoder) if text else 0).astype("int64")
 
     return count(text)
 
