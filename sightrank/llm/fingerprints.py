@@ -38,16 +38,19 @@ def digests(text: str) -> np.ndarray:
     """A 64-bit digest of each paragraph; the second and later copies of one have digests of their own."""
     raw = b"".join(hashlib.blake2b(part.encode("utf-8", "surrogatepass"), digest_size=8).digest() for part in paragraphs(text))
     values = np.frombuffer(raw, "<u8")
-    while len(repeated := _repeats(values)):
-        values = values.copy()
-        values[repeated] = mixed(values[repeated] + np.uint64(1))
+    while (copy := _copy_numbers(values)).any():
+        values = np.where(copy, mixed(values + copy), values)
     return values
 
 
-def _repeats(values: np.ndarray) -> np.ndarray:
-    """Places of all but the first of equal values."""
+def _copy_numbers(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand before it."""
     order = np.argsort(values, kind="stable")
-    return order[1:][values[order[1:]] == values[order[:-1]]]
+    place, ordered = np.arange(len(values)), values[order]
+    first = np.maximum.accumulate(np.where(np.diff(ordered, prepend=ordered[:1] + np.uint64(1)) != 0, place, 0))
+    numbers = np.empty(len(values), np.uint64)
+    numbers[order] = place - first
+    return numbers
 
 
 def _checksum(values: np.ndarray) -> np.ndarray:
