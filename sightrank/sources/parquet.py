@@ -8,12 +8,24 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 
+def default_file_system() -> str:
+    """The URI of the file system that paths without a scheme belong to."""
+    spark = SparkSession.getActiveSession()
+    try:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:  # no session, or one without a local SparkContext handle
+        return "file:///"
+    return jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).toString()
+
+
 def normalize_path(path: str) -> str:
-    """A comparable form of a file-system path or URI."""
+    """One form for all spellings of a path: with its file system named, and local symbolic links resolved."""
     parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        local = parsed.path if parsed.scheme == "file" else path
-        return "file://" + os.path.normpath(os.path.abspath(local))
+    if not parsed.scheme:
+        home = urlparse(default_file_system())
+        parsed = parsed._replace(scheme=home.scheme, netloc=home.netloc, path=path)
+    if parsed.scheme == "file":
+        return "file://" + os.path.realpath(parsed.path)
     return f"{parsed.scheme}://{parsed.netloc}" + os.path.normpath(parsed.path or "/")
 
 
