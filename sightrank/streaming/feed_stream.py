@@ -72,6 +72,14 @@ def survivor_updates(stream: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 
+# The row that a change replaces, null for a new detection.
+_REPLACED = {"old_item": "string", "old_received_at": "timestamp", "old_detected_at": "bigint"}
+
+
+def _replacing_nothing(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in _REPLACED.items()])
+
+
 class Handler:
     """Keeps one output current from each epoch's changes."""
 
@@ -127,8 +135,7 @@ class FeedSink:
 
         if prev is None or not parquet_exists(spark, changes_root):
             # Nothing recorded yet: every detection of the epoch is a change.
-            df.select(*DETECTION_KEY, "best.*", "latest_arrival").withColumn(
-                "old_item", F.lit(None).cast("string")).write.mode("overwrite").parquet(change_path)
+            _replacing_nothing(df.select(*DETECTION_KEY, "best.*", "latest_arrival")).write.mode("overwrite").parquet(change_path)
             changes = spark.read.parquet(change_path)
             batch_mark = changes.agg(F.max("latest_arrival")).first()[0]
         else:
@@ -139,13 +146,14 @@ class FeedSink:
             # A detection first seen after everything processed so far cannot be in
             # the changelog; only the others (re-deliveries) are looked up there.
             seen_before = F.coalesce(F.col("first_arrival") <= F.lit(prev_mark).cast("timestamp"), F.lit(True))
-            fresh = touched.where(~seen_before).withColumn("old_item", F.lit(None).cast("string"))
+            fresh = _replacing_nothing(touched.where(~seen_before))
             again = touched.where(seen_before)
             keys = broadcast_if_small(again.select(*DETECTION_KEY))
             history = spark.read.parquet(changes_root).where(F.col("epoch") <= prev)
             history = history.join(keys, DETECTION_KEY, "left_semi")
             latest = least_per_key(history, DETECTION_KEY, [F.col("epoch").desc()]).select(
-                *DETECTION_KEY, F.col(ITEM).alias("old_item"),
+                *DETECTION_KEY, F.col(ITEM).alias("old_item"), F.col("received_at").alias("old_received_at"),
+                F.col(DETECTED_AT).alias("old_detected_at"),
                 F.struct(*[F.col(c).alias(c) for c in self.order]).alias("__old"),
             )
             joined = again.join(latest, DETECTION_KEY, "left")
@@ -171,7 +179,7 @@ class FeedSink:
         epochs = self.committed_epochs(spark)
         changes = spark.read.parquet(self.path("changes")).where(F.col("epoch").isin(epochs))
         return least_per_key(changes, DETECTION_KEY, [F.col("epoch").desc()]).drop(
-            "epoch", "old_item", "latest_arrival")
+            "epoch", "latest_arrival", *_REPLACED)
 
 
 def _snapshot(sink: FeedSink, spark: SparkSession, name: str, epoch: int | None) -> DataFrame | None:
@@ -254,13 +262,17 @@ class HourlyWindows(Handler):
 
     def apply(self, sink, epoch, prev, changes, watermark):
         spark = changes.sparkSession
-        start = ms_to_hour_start(DETECTED_AT)
-        limit = F.timestamp_millis(F.unix_millis(start) + F.lit(3_600_000 + self.allowed_ms))
-        counted = changes.where(F.col("old_item").isNull()).select(
-            start.alias("window_start"), LOCATION_ID, ITEM, limit.alias("__limit"), "received_at"
-        ).where(F.col("received_at") <= F.col("__limit"))
-        deltas = counted.groupBy("window_start", LOCATION_ID, ITEM).agg(
-            F.count(F.lit(1)).alias("__d"), F.max("__limit").alias("__limit"))
+
+        def counted(detected_at: str, received_at: str, item: str, sign: int) -> DataFrame:
+            start = ms_to_hour_start(detected_at)
+            limit = F.timestamp_millis(F.unix_millis(start) + F.lit(3_600_000 + self.allowed_ms))
+            return changes.where(F.col(item).isNotNull() & (F.col(received_at) <= limit)).select(
+                start.alias("window_start"), LOCATION_ID, F.col(item).alias(ITEM), F.lit(sign).alias("__d"), limit.alias("__limit"))
+
+        # A replaced row leaves the window that counted it.
+        deltas = counted(DETECTED_AT, "received_at", ITEM, 1).unionByName(
+            counted("old_detected_at", "old_received_at", "old_item", -1)).groupBy("window_start", LOCATION_ID, ITEM).agg(
+            F.sum("__d").alias("__d"), F.max("__limit").alias("__limit"))
         before = _snapshot(sink, spark, "windows_open", prev)
         if before is not None:
             deltas = before.unionByName(deltas).groupBy("window_start", LOCATION_ID, ITEM).agg(
@@ -279,11 +291,12 @@ class HourlyWindows(Handler):
         return spark.read.parquet(sink.path("windows_final")).where(F.col("epoch").isin(epochs)).drop("epoch")
 
     def result(self, sink):
-        """Final windows plus the counts of windows still open."""
+        """Final windows, with later corrections of them, plus the counts of windows still open."""
         spark = SparkSession.getActiveSession()
         open_ = _latest_snapshot(sink, spark, "windows_open").select(
             "window_start", LOCATION_ID, ITEM, F.col("__d").cast("bigint").alias("detection_count"))
-        return self.final_windows(sink).unionByName(open_)
+        return self.final_windows(sink).unionByName(open_).groupBy("window_start", LOCATION_ID, ITEM).agg(
+            F.sum("detection_count").alias("detection_count")).where("detection_count > 0")
 
 
 class HeavyItems(Handler):
@@ -299,16 +312,17 @@ class HeavyItems(Handler):
 
     def apply(self, sink, epoch, prev, changes, watermark):
         spark = changes.sparkSession
-        new = changes.where(F.col("old_item").isNull())
-        counts = new.groupBy(ITEM).agg(F.count(F.lit(1)).alias("__count"))
-        added = new.count()
+        # A replaced row's count moves to the new item.
+        counts = changes.select(ITEM, F.lit(1).alias("__count")).unionByName(changes.where(F.col("old_item").isNotNull()).select(
+            F.col("old_item").alias(ITEM), F.lit(-1).alias("__count"))).groupBy(ITEM).agg(F.sum("__count").alias("__count"))
+        added = changes.where(F.col("old_item").isNull()).count()
         before = _snapshot(sink, spark, self.name, prev)
         total_before = 0
         if before is not None:
             total_before = spark.read.parquet(sink.path("heavy_total", f"epoch={prev}")).first()[0]
             counts = before.unionByName(counts).groupBy(ITEM).agg(F.sum("__count").alias("__count"))
         merged_path = sink.path("_heavy_merged", f"epoch={epoch}")
-        counts.write.mode("overwrite").parquet(merged_path)
+        counts.where("__count > 0").write.mode("overwrite").parquet(merged_path)
         counts = spark.read.parquet(merged_path)
         cut_row = counts.orderBy(F.col("__count").desc()).offset(self.k).limit(1).collect()
         if cut_row:

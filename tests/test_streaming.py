@@ -110,6 +110,18 @@ def test_hourly_windows_drop_late_rows(spark, scratch):
     assert {(r.geographical_location_oid, r.item_name) for r in finals} >= {(10, "cat"), (10, "dog")}
 
 
+def test_an_earlier_message_in_a_later_file_moves_its_count(spark, scratch):
+    # Made-up messages: detection 100 is first known as a cat, then an earlier message about it calls it a dog.
+    groups = [[(2, at(70), 10, 5, 100, "cat", ms(65)), (2, at(71), 10, 5, 101, "cow", ms(66))], [(1, at(3), 10, 5, 100, "dog", ms(1))]]
+    windows, heavy = fs.HourlyWindows(), fs.HeavyItems()
+    for g, rows in enumerate(groups):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/group={g}")
+        sink = fs.run_feed_stream(spark, f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out", fs.FIRST_ARRIVAL, [windows, heavy])
+    assert sorted((r.window_start, r.item_name, r.detection_count) for r in windows.result(sink).collect()) == [
+        (at(0), "dog", 1), (at(60), "cow", 1)]
+    assert sorted(r.item_name for r in heavy.result(sink).collect()) == ["cow", "dog"]
+
+
 def test_command_line_job(spark, scratch):
     from sightrank.streaming.__main__ import main
 
