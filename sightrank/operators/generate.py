@@ -7,9 +7,12 @@ same draws can be reproduced in SQL engines that offer ``md5``.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.digests import first_60_bits
 from ..schemas import (
     CAMERA_ID,
     DETECTED_AT,
@@ -47,18 +50,22 @@ def draw_text(seed: int, tag: str, idx: Column, length: int) -> Column:
     """``length`` alphanumeric characters, one draw per position."""
     if length <= 0:
         return F.lit("")
-    return F.array_join(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(length - 1)),
-            lambda k: F.substring(
-                F.lit(ALPHANUMERIC),
-                (F.pmod(draw60(seed, tag, F.concat_ws(":", idx.cast("string"), k.cast("string"))),
-                        F.lit(len(ALPHANUMERIC))) + 1).cast("int"),
-                1,
-            ),
-        ),
-        "",
-    )
+    letters = np.frombuffer(ALPHANUMERIC.encode(), np.uint8)
+
+    def texts(heads: pa.Array) -> pa.Array:
+        heads = np.array(heads.to_pylist(), bytes)
+        drawn = np.empty((len(heads), length), np.uint8)
+        sizes = np.char.str_len(heads)
+        for size in np.unique(sizes):  # as many as the index has lengths
+            rows = np.flatnonzero(sizes == size)
+            alike = heads[rows].astype(f"S{size}").view(np.uint8).reshape(len(rows), size)
+            for k, draws in enumerate(first_60_bits(alike, (str(k).encode() for k in range(length)))):
+                drawn[rows, k] = letters[draws % np.uint64(len(letters))]
+        return pa.array(drawn.view(f"S{length}").ravel(), pa.binary()).cast(pa.string())
+
+    # The text of a position is drawn from "seed:tag:index:position".
+    heads = F.concat(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), idx.cast("string")), F.lit(":"))
+    return F.arrow_udf(texts, "string")(heads.cast("binary"))
 
 
 def _range(spark: SparkSession, n: int, name: str = "id", partitions: int | None = None) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import pytest
@@ -63,3 +64,23 @@ def test_sample_tables_join_and_skew(spark, scratch):
     assert det.where(F.col("geographical_location_oid") == gen.HOT_KEY).count() >= 10_000
     assert det.join(loc, "geographical_location_oid", "left_anti").count() == 0
     assert det.select("detection_oid").distinct().count() < 20_000
+
+
+def test_text_is_drawn_from_the_digest_of_each_position(spark):
+    tag = "a-tag-so-long-that-with-the-index-it-fills-a-block"
+    for tag, length in (("name", 12), (tag, 3), (tag * 2, 2)):
+        rows = spark.range(0, 1200, 70).select("id", gen.draw_text(5, tag, F.col("id"), length)).collect()
+        for i, text in rows:
+            digests = [hashlib.md5(f"5:{tag}:{i}:{k}".encode()).hexdigest() for k in range(length)]
+            assert text == "".join(gen.ALPHANUMERIC[int(digest[:15], 16) % 62] for digest in digests)
+
+
+TABLES_WITH_TEXT = {
+    "item ranks": lambda spark: gen.item_ranks_like(spark, 10, 1),
+}
+
+
+@pytest.mark.parametrize("name", TABLES_WITH_TEXT)
+def test_text_is_drawn_for_many_rows_at_once(spark, name):
+    plan = TABLES_WITH_TEXT[name](spark)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrowEvalPython" in plan and "transform(" not in plan
