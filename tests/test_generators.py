@@ -78,6 +78,7 @@ def test_text_is_drawn_from_the_digest_of_each_position(spark):
 TABLES_WITH_TEXT = {
     "item ranks": lambda spark: gen.item_ranks_like(spark, 10, 1),
     "detections": lambda spark: gen.detections_like(spark, 10, 3, 1),
+    "sample detections": lambda spark: gen.sample_tables(spark, 2000, 10, 1)[0],
 }
 
 
