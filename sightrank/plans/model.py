@@ -41,14 +41,20 @@ TOKENS_SQL = """SELECT *, concat(
 FROM __THIS__"""
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def labeled_survivors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(survivors, survivors with a label and a held-out flag)."""
-    surv = dedup.dedup_detections(read_detections(spark, folder))
+    """(survivors, survivors with a label and a held-out flag), each computed once and kept for training and scoring."""
+    surv = _kept(dedup.dedup_detections(read_detections(spark, folder)), "survivors")
     latest = rv.latest_usable_review(read_reviews(spark, folder)).select(
         *DETECTION_KEY, (F.col("verdict") == "false_alarm").cast("double").alias("label"))
     labeled = surv.join(latest, DETECTION_KEY, "inner").withColumn(
         "held_out", F.pmod(F.col(DETECTION_ID), F.lit(HOLDOUT_MODULUS)) == 0)
-    return surv, labeled
+    return surv, _kept(labeled, "labeled-survivors")
 
 
 def build_pipeline() -> Pipeline:
@@ -61,13 +67,17 @@ def build_pipeline() -> Pipeline:
 
 def train_false_alarm_model(spark: SparkSession, folder: str, model_path: str) -> tuple[PipelineModel, float]:
     """Fit on labeled survivors outside the held-out set, save, and return (model, held-out AUC)."""
-    _, labeled = labeled_survivors(spark, folder)
+    return train_on(labeled_survivors(spark, folder)[1], model_path)
+
+
+def train_on(labeled: DataFrame, model_path: str) -> tuple[PipelineModel, float]:
+    """``train_false_alarm_model`` for survivors that are labeled already."""
     model = build_pipeline().fit(labeled.where(~F.col("held_out")))
     model.write().overwrite().save(model_path)
     scored = model.transform(labeled.where(F.col("held_out")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
-    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").parquet(
+    labeled.sparkSession.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").parquet(
         model_path.rstrip("/") + "_metrics")
     return model, auc
 
@@ -80,8 +90,8 @@ def score(model: PipelineModel, detections: DataFrame) -> DataFrame:
 
 def false_alarm_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on a folder's reviewed detections, save the model, and score every survivor."""
-    model, _ = train_false_alarm_model(spark, folder, work_path(spark, "false-alarm-model"))
-    surv, _ = labeled_survivors(spark, folder)
+    surv, labeled = labeled_survivors(spark, folder)
+    model, _ = train_on(labeled, work_path(spark, "false-alarm-model"))
     return score(model, surv)
 
 
@@ -92,8 +102,8 @@ def review_backlog(spark: SparkSession, folder: str) -> DataFrame:
     survivors without any review row; ``expected_false_alarms`` sums their
     scores, so analysts can start where confirmed work is most likely.
     """
-    model, _ = train_false_alarm_model(spark, folder, work_path(spark, "false-alarm-model"))
-    surv, _ = labeled_survivors(spark, folder)
+    surv, labeled = labeled_survivors(spark, folder)
+    model, _ = train_on(labeled, work_path(spark, "false-alarm-model"))
     reviewed = read_reviews(spark, folder).select(*DETECTION_KEY).distinct()
     open_ = surv.join(reviewed, DETECTION_KEY, "left_anti")
     scored = model.transform(open_).select(

@@ -57,3 +57,9 @@ def test_review_backlog_counts_unreviewed_survivors(spark, sf001):
         GROUP BY 1, 2""").fetchall())
     assert {k: r.unreviewed for k, r in got.items()} == want
     assert all(0 <= r.expected_false_alarms <= r.unreviewed for r in got.values())
+
+
+def test_survivors_are_computed_once(spark, sf001):
+    for table in m.labeled_survivors(spark, sf001):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "Join" not in plan
