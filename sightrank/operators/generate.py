@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.digests import first_60_bits
+from ..functions.digests import first_64_bits
 from ..schemas import (
     CAMERA_ID,
     DETECTED_AT,
@@ -29,43 +30,43 @@ ALPHANUMERIC = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 HOT_KEY = 9223372036854775807
 
 
-def _hash(seed: int, tag: str, idx: Column) -> Column:
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), idx.cast("string")))
+def _messages(seed: int, tag: str, idx: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(f"{seed}:{tag}", idx.cast(pa.string()), ":")
 
 
-def draw60(seed: int, tag: str, idx: Column) -> Column:
-    """A non-negative 60-bit draw."""
-    return F.conv(F.substring(_hash(seed, tag, idx), 1, 15), 16, 10).cast("bigint")
+def draw60(seed: int, tag: str, idx: Column, below: int = 2**60) -> Column:
+    """A non-negative 60-bit draw, modulo ``below``."""
+    def drawn(idx: pa.Array) -> pa.Array:
+        bits = first_64_bits(_messages(seed, tag, idx))
+        return pa.array((bits >> np.uint64(4)).astype(np.int64) % below)
+
+    return F.arrow_udf(drawn, "bigint")(idx)
 
 
 def draw64(seed: int, tag: str, idx: Column) -> Column:
-    """A draw over all 64-bit values, built without overflow."""
-    h = _hash(seed, tag, idx)
-    hi = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint") - F.lit(2147483648)
-    lo = F.conv(F.substring(h, 9, 8), 16, 10).cast("bigint")
-    return hi * F.lit(4294967296) + lo
+    """A draw over all 64-bit values, the digest's order kept."""
+    def drawn(idx: pa.Array) -> pa.Array:
+        bits = first_64_bits(_messages(seed, tag, idx))
+        return pa.array((bits ^ np.uint64(2**63)).view(np.int64))
+
+    return F.arrow_udf(drawn, "bigint")(idx)
+
+
+def _texts(seed: int, tag: str, idx: pa.Array, length: int) -> pa.Array:
+    letters = np.frombuffer(ALPHANUMERIC.encode(), np.uint8)
+    heads = _messages(seed, tag, idx)
+    drawn = np.empty((len(idx), length), np.uint8)
+    for k in range(length):
+        bits = first_64_bits(pc.binary_join_element_wise(heads, str(k), ":"))
+        drawn[:, k] = letters[(bits >> np.uint64(4)) % np.uint64(len(letters))]
+    return pa.array(drawn.view(f"S{length}").ravel(), pa.binary()).cast(pa.string())
 
 
 def draw_text(seed: int, tag: str, idx: Column, length: int) -> Column:
     """``length`` alphanumeric characters, one draw per position."""
     if length <= 0:
         return F.lit("")
-    letters = np.frombuffer(ALPHANUMERIC.encode(), np.uint8)
-
-    def texts(heads: pa.Array) -> pa.Array:
-        heads = np.array(heads.to_pylist(), bytes)
-        drawn = np.empty((len(heads), length), np.uint8)
-        sizes = np.char.str_len(heads)
-        for size in np.unique(sizes):  # as many as the index has lengths
-            rows = np.flatnonzero(sizes == size)
-            alike = heads[rows].astype(f"S{size}").view(np.uint8).reshape(len(rows), size)
-            for k, draws in enumerate(first_60_bits(alike, (str(k).encode() for k in range(length)))):
-                drawn[rows, k] = letters[draws % np.uint64(len(letters))]
-        return pa.array(drawn.view(f"S{length}").ravel(), pa.binary()).cast(pa.string())
-
-    # The text of a position is drawn from "seed:tag:index:position".
-    heads = F.concat(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), idx.cast("string")), F.lit(":"))
-    return F.arrow_udf(texts, "string")(heads.cast("binary"))
+    return F.arrow_udf(lambda idx: _texts(seed, tag, idx, length), "string")(idx)
 
 
 def _range(spark: SparkSession, n: int, name: str = "id", partitions: int | None = None) -> DataFrame:
@@ -86,8 +87,7 @@ def skewed_keys(spark: SparkSession, n: int, seed: int, hot: int = HOT_KEY,
 
 def pool_draw(seed: int, tag: str, idx: Column, pool: int) -> Column:
     """A uniform draw, with replacement, from a pool of ``pool`` seeded bigints."""
-    slot = F.pmod(draw60(seed, f"{tag}-slot", idx), F.lit(pool))
-    return draw64(seed, f"{tag}-pool", slot)
+    return draw64(seed, f"{tag}-pool", draw60(seed, f"{tag}-slot", idx, pool))
 
 
 def duplicate_ids(spark: SparkSession, n: int, cut: int, seed: int,
@@ -107,7 +107,7 @@ def detections_like(spark: SparkSession, n: int, cut: int, seed: int, item_lengt
         raise ValueError(f"n ({n}) must exceed cut ({cut})")
     pool = n - cut
     i = F.col("id")
-    item_slot = F.pmod(draw60(seed, "item-slot", i), F.lit(pool))
+    item_slot = draw60(seed, "item-slot", i, pool)
     return _range(spark, n, partitions=partitions).select(
         F.when(i >= F.lit((n + 1) // 2), F.lit(HOT_KEY)).otherwise(draw64(seed, "location", i)).alias(LOCATION_ID),
         draw64(seed, "camera", i).alias(CAMERA_ID),
@@ -158,14 +158,14 @@ def sample_tables(spark: SparkSession, n: int, m: int, seed: int, hot_share: flo
     locations = locations_like(spark, m, seed)
     i = F.col("id")
     hot_rows = int(round(n * hot_share))
-    slot = F.pmod(draw60(seed, "sample-location", i), F.lit(m))
+    slot = draw60(seed, "sample-location", i, m)
     location = F.when(slot == 0, F.lit(HOT_KEY)).otherwise(draw64(seed, "location-id", slot))
-    item_slot = F.pmod(draw60(seed, "sample-item", i), F.lit(items))
+    item_slot = draw60(seed, "sample-item", i, items)
     detections = spark.range(0, n).select(
         F.when(i < F.lit(hot_rows), F.lit(HOT_KEY)).otherwise(location).alias(LOCATION_ID),
-        draw64(seed, "sample-camera", F.pmod(draw60(seed, "sample-camera-slot", i), F.lit(4 * m))).alias(CAMERA_ID),
+        draw64(seed, "sample-camera", draw60(seed, "sample-camera-slot", i, 4 * m)).alias(CAMERA_ID),
         pool_draw(seed, "sample-id", i, n - cut).alias(DETECTION_ID),
         draw_text(seed, "sample-item-name", item_slot, item_length).alias(ITEM),
-        (F.lit(start_ms) + F.pmod(draw60(seed, "sample-time", i), F.lit(span_ms))).alias(DETECTED_AT),
+        (F.lit(start_ms) + draw60(seed, "sample-time", i, span_ms)).alias(DETECTED_AT),
     )
     return detections, locations

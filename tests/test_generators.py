@@ -1,9 +1,11 @@
 import hashlib
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sightrank.functions.digests import first_64_bits
 from sightrank.operators import generate as gen
 from sightrank.plans import generators as q
 
@@ -86,3 +88,16 @@ TABLES_WITH_TEXT = {
 def test_text_is_drawn_for_many_rows_at_once(spark, name):
     plan = TABLES_WITH_TEXT[name](spark)._jdf.queryExecution().optimizedPlan().toString()
     assert "ArrowEvalPython" in plan and "transform(" not in plan
+
+
+@pytest.mark.parametrize("name", TABLES_WITH_TEXT)
+def test_numbers_are_drawn_for_many_rows_at_once(spark, name):
+    plan = TABLES_WITH_TEXT[name](spark)._jdf.queryExecution().optimizedPlan().toString()
+    assert "conv(" not in plan and "md5(" not in plan
+
+
+def test_digests_of_texts_of_any_length():
+    texts = ["é" * (size % 2) + "x" * size for size in (0, 1, 40, 54, 55, 56, 63, 64, 118, 119, 120, 200)]
+    wanted = [int(hashlib.md5(text.encode()).hexdigest()[:16], 16) for text in texts]
+    assert first_64_bits(pa.array(texts)).tolist() == wanted
+    assert first_64_bits(pa.array([], "string")).tolist() == []
