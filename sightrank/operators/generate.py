@@ -54,12 +54,13 @@ def draw64(seed: int, tag: str, idx: Column) -> Column:
 
 def _texts(seed: int, tag: str, idx: pa.Array, length: int) -> pa.Array:
     letters = np.frombuffer(ALPHANUMERIC.encode(), np.uint8)
-    heads = _messages(seed, tag, idx)
-    drawn = np.empty((len(idx), length), np.uint8)
+    places = idx.dictionary_encode()  # rows that share an index share its text
+    heads = _messages(seed, tag, places.dictionary)
+    drawn = np.empty((len(heads), length), np.uint8)
     for k in range(length):
         bits = first_64_bits(pc.binary_join_element_wise(heads, str(k), ":"))
         drawn[:, k] = letters[(bits >> np.uint64(4)) % np.uint64(len(letters))]
-    return pa.array(drawn.view(f"S{length}").ravel(), pa.binary()).cast(pa.string())
+    return pa.array(drawn.view(f"S{length}").ravel(), pa.binary()).cast(pa.string()).take(places.indices)
 
 
 def draw_text(seed: int, tag: str, idx: Column, length: int) -> Column:

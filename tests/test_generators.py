@@ -101,3 +101,11 @@ def test_digests_of_texts_of_any_length():
     wanted = [int(hashlib.md5(text.encode()).hexdigest()[:16], 16) for text in texts]
     assert first_64_bits(pa.array(texts)).tolist() == wanted
     assert first_64_bits(pa.array([], "string")).tolist() == []
+
+
+def test_rows_that_share_an_index_are_drawn_once(monkeypatch):
+    drawn = []
+    monkeypatch.setattr(gen, "first_64_bits", lambda texts: drawn.append(len(texts)) or first_64_bits(texts))
+    names = gen._texts(7, "item", pa.array([3, 1, 3, 3, 1]), 4).to_pylist()
+    assert names[0] == names[2] == names[3] != names[1] == names[4]
+    assert drawn == [2] * 4
