camera_overlap: find neighbouring detections in one pass instead of a self-join

Symptom: camera_overlap wrote 894 MB and read 1158 MB of shuffle for 3.5 million detections, a multiple of its input.
Evidence: every camera row was sent three times to meet its neighbours in a join, and the deduplicated detections were read from the shuffle three times; the join's stage was the most expensive.
Fix: deal the detections once by location, item and half-hour block, and compare each with its neighbours' spans in windows; a camera's total comes from the same pass, so both the self-join and the joins with the totals are gone.
Effect: at 1 GB of input CPU 1113 -> 460 s, shuffle 9.70 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 537 MB; at 6 GB of input CPU 5770 -> 1762 s, shuffle 59.32 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 1325 -> 566 s, shuffle 11.04 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 705 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.dedup import dedup_detections
@@ -14,6 +14,9 @@ from .sql import SURVIVORS_CTE
 
 # Two cameras see the same object if they report its item within so many milliseconds.
 NEAR_MS = 30_000
+# Detections are compared in blocks of so many slots of that length: longer blocks send fewer rows twice, shorter ones spread
+# a busy item over more tasks.
+BLOCK_SLOTS = 60
 # Start of the second half of the reporting window.
 HALF_MS = 1773619200000
 
@@ -24,50 +27,56 @@ def sound_survivors(detections: DataFrame) -> DataFrame:
         (F.col(DETECTED_AT) >= REPORTING_START_MS) & (F.col(DETECTED_AT) < REPORTING_END_MS))
 
 
-def matched_detections(survivors: DataFrame, near_ms: int = NEAR_MS) -> DataFrame:
+def _stretch(time: Column, length: int) -> Column:
+    """Start of the stretch of ``length`` milliseconds that holds a time."""
+    return time - F.pmod(time, F.lit(length))
+
+
+def matched_detections(survivors: DataFrame, near_ms: int = NEAR_MS, with_itself: bool = False) -> DataFrame:
     """(location, camera, other, matched): detections that another camera reported too, with the same item.
 
-    Times are cut into slots of ``near_ms``.  Two cameras with an item in one slot match with all of it; beside
-    that, a detection can only match the last one of the slot before or the first one of the slot after.  So cameras
-    meet with one row per slot, holding its distinct times, and no two detections are ever paired.
+    Times are cut into slots of ``near_ms``.  A camera is near to all times of a slot in which it has a detection, and
+    beside that to times shortly before its first and after its last one there.  So a detection is compared with
+    these spans of the cameras in its slot and the two next to it, never with all their detections.
+    Rows are dealt once, by location, item and block of slots; those at the edge of a block go to both blocks.
+
+    ``with_itself`` also pairs each camera with itself, which matches all of its detections.
     """
-    slot = F.expr(f"{DETECTED_AT} div {near_ms}")
-    place = [LOCATION_ID, ITEM, "slot"]
-    # Copies of a time are counted first, so a row holds at most ``near_ms`` times.
-    slots = survivors.withColumn("slot", slot).groupBy(*place, CAMERA_ID, DETECTED_AT).agg(
-        F.count(F.lit(1)).alias("n")).groupBy(*place, CAMERA_ID).agg(
-        F.collect_list(F.struct(F.col(DETECTED_AT).alias("at"), "n")).alias("times"),
-        F.min(DETECTED_AT).alias("first"), F.max(DETECTED_AT).alias("last"))
-    # What each camera means to others: all of its own slot, times up to ``until`` in the next, from ``since`` in the one before.
-    everything = F.lit(2**63 - 1)
-    offers = slots.select(LOCATION_ID, ITEM, F.col(CAMERA_ID).alias("other"), F.explode(F.array(
-        F.struct(F.col("slot"), everything.alias("until"), everything.alias("since")),
-        F.struct((F.col("slot") + 1).alias("slot"), (F.col("last") + near_ms).alias("until"), everything.alias("since")),
-        F.struct((F.col("slot") - 1).alias("slot"), F.lit(-1).alias("until"), (F.col("first") - near_ms).alias("since")),
-    )).alias("offer")).select(LOCATION_ID, ITEM, "other", "offer.*")
-    pairs = slots.join(offers, place).where(F.col(CAMERA_ID) != F.col("other")).groupBy(*place, CAMERA_ID, "other").agg(
-        F.first("times").alias("times"), F.max("until").alias("until"), F.min("since").alias("since"))
-    matched = F.aggregate(
-        F.filter("times", lambda t: (t["at"] <= F.col("until")) | (t["at"] >= F.col("since"))),
-        F.lit(0).cast("bigint"), lambda total, t: total + t["n"])
-    return pairs.select(LOCATION_ID, CAMERA_ID, "other", matched.alias("matched")).groupBy(
-        LOCATION_ID, CAMERA_ID, "other").agg(F.sum("matched").alias("matched")).where("matched > 0")
+    block, block_ms = [LOCATION_ID, ITEM, "block"], BLOCK_SLOTS * near_ms
+    at, before, after = F.col(DETECTED_AT), F.col("before"), F.col("after")
+    rows = survivors.where(F.col(LOCATION_ID).isNotNull() & F.col(CAMERA_ID).isNotNull()).select(
+        LOCATION_ID, ITEM, CAMERA_ID, DETECTED_AT,
+        F.explode(F.sequence(_stretch(at - near_ms, block_ms), _stretch(at + near_ms, block_ms), F.lit(block_ms))).alias("block"),
+    ).repartition(*block)
+
+    same_camera = Window.partitionBy(*block, CAMERA_ID).orderBy(DETECTED_AT)
+    slot = _stretch(at, near_ms)
+    # Empty for detections between a slot's first and last.  Spans of one camera don't overlap, so nothing is matched twice.
+    since = F.when(before >= slot, slot + near_ms).otherwise(F.greatest(at - near_ms, before + near_ms + 1))
+    until = F.when(after < slot + near_ms, slot + near_ms - 1).otherwise(at + near_ms)
+    spans = rows.withColumns({"before": F.lag(DETECTED_AT).over(same_camera), "after": F.lead(DETECTED_AT).over(same_camera)}).select(
+        *block, CAMERA_ID, DETECTED_AT, slot.alias("slot"), since.alias("since"), until.alias("until"))
+
+    around = Window.partitionBy(*block).orderBy("slot").rangeBetween(-near_ms, near_ms)
+    span = F.when(F.col("since") <= F.col("until"), F.struct(F.col(CAMERA_ID).alias("other"), "since", "until"))
+    pairs = spans.select(*block, CAMERA_ID, DETECTED_AT, F.collect_list(span).over(around).alias("near")).where(
+        _stretch(at, block_ms) == F.col("block")).select(LOCATION_ID, ITEM, CAMERA_ID, DETECTED_AT, F.inline("near")).where(
+        at.between(F.col("since"), F.col("until")))
+    # Detections without an item match no other camera's.
+    wanted = F.when(F.col(CAMERA_ID) == F.col("other"), with_itself).otherwise(F.col(ITEM).isNotNull())
+    return pairs.where(wanted).groupBy(LOCATION_ID, CAMERA_ID, "other").agg(F.count(F.lit(1)).alias("matched"))
 
 
 def camera_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of cameras at one location that report the same items at nearly the same time."""
-    survivors = sound_survivors(read_detections(spark, folder))
-    totals = survivors.groupBy(LOCATION_ID, CAMERA_ID).agg(F.count(F.lit(1)).alias("detections"))
+    matched = matched_detections(sound_survivors(read_detections(spark, folder)), with_itself=True)
+    total = F.max(F.when(F.col(CAMERA_ID) == F.col("other"), F.col("matched"))).over(Window.partitionBy(LOCATION_ID, CAMERA_ID))
     smaller = F.col(CAMERA_ID) < F.col("other")
-    matched = matched_detections(survivors).groupBy(
+    return matched.withColumn("detections", total).where(F.col(CAMERA_ID) != F.col("other")).groupBy(
         LOCATION_ID, F.least(CAMERA_ID, "other").alias("camera_a"), F.greatest(CAMERA_ID, "other").alias("camera_b")).agg(
-        F.sum(F.when(smaller, F.col("matched"))).alias("matched_a"), F.sum(F.when(~smaller, F.col("matched"))).alias("matched_b"))
-    for side in "ab":
-        matched = matched.join(totals.select(LOCATION_ID, F.col(CAMERA_ID).alias(f"camera_{side}"),
-                                             F.col("detections").alias(f"detections_{side}")), [LOCATION_ID, f"camera_{side}"])
-    return matched.select(
-        LOCATION_ID, "camera_a", "camera_b", "detections_a", "detections_b", "matched_a", "matched_b",
-        ((F.col("matched_a") + F.col("matched_b")) / (F.col("detections_a") + F.col("detections_b"))).alias("overlap"))
+        *[F.max(F.when(side, F.col(count))).alias(f"{count}_{name}")
+          for count in ("detections", "matched") for name, side in (("a", smaller), ("b", ~smaller))]).withColumn(
+        "overlap", (F.col("matched_a") + F.col("matched_b")) / (F.col("detections_a") + F.col("detections_b")))
 
 
 _SOUND_CTE = f"""{SURVIVORS_CTE}, sound AS (

@@ -44,6 +44,26 @@ def test_a_busy_location_is_not_joined_row_by_row(spark):
     assert {tuple(r) for r in cameras.matched_detections(rows).collect()} == {(1, 0, 1, 100_000), (1, 1, 0, 100_000)}
 
 
+def test_overlap_of_rows_with_missing_fields_repeats_and_block_edges(spark, scratch):
+    # Made-up detections around the start of an hour; those without an item count for their camera but match nothing.
+    draw = random.Random(5)
+    start = 1772413200000
+    rows = [(draw.choice([1, 1, 2, None]), draw.choice([3, 4, 5, None]), draw.randrange(250), draw.choice(["a", "b", "", None]),
+             draw.choice([start + draw.randrange(-6, 7) * 15_000 + draw.randrange(-1, 2), start, 0, None])) for _ in range(400)]
+    # Repeats are complete, since a null comes first in one engine's order and last in the other's.
+    rows = [(a, b, 1000 + i if None in (a, b, item, at) else one, item, at) for i, (a, b, one, item, at) in enumerate(rows)]
+    spark.createDataFrame(rows, DETECTIONS).write.parquet(f"{scratch}/detections.parquet")
+    found = cameras.camera_overlap(spark, scratch)
+    assert found.count() >= 3
+    assert_same_rows(found, scratch, cameras.CAMERA_OVERLAP_SQL)
+
+
+def test_overlap_sends_detections_twice_at_most(spark, sf001):
+    # Once to find the repeats of a detection and once to find its neighbours; the other two carry pairs of cameras.
+    plan = cameras.camera_overlap(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 5 and "Join" not in plan
+
+
 def test_a_late_report_corrects_two_days(spark, scratch):
     day = dt.datetime(2026, 3, 4)
 
