@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.digests import first_64_bits
+from ..functions.digests import first_64_bits, with_endings
 from ..schemas import (
     CAMERA_ID,
     DETECTED_AT,
@@ -56,10 +56,11 @@ def _texts(seed: int, tag: str, idx: pa.Array, length: int) -> pa.Array:
     letters = np.frombuffer(ALPHANUMERIC.encode(), np.uint8)
     places = idx.dictionary_encode()  # rows that share an index share its text
     heads = _messages(seed, tag, places.dictionary)
-    drawn = np.empty((len(heads), length), np.uint8)
-    for k in range(length):
-        bits = first_64_bits(pc.binary_join_element_wise(heads, str(k), ":"))
-        drawn[:, k] = letters[(bits >> np.uint64(4)) % np.uint64(len(letters))]
+    drawn = np.empty((length, len(heads)), np.uint8)
+    for k, messages in enumerate(with_endings(heads, [f":{k}" for k in range(length)])):
+        bits = first_64_bits(messages)
+        drawn[k] = letters[(bits >> np.uint64(4)) % np.uint64(len(letters))]
+    drawn = np.ascontiguousarray(drawn.T)
     return pa.array(drawn.view(f"S{length}").ravel(), pa.binary()).cast(pa.string()).take(places.indices)
 
 

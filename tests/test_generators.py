@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sightrank.functions.digests import first_64_bits
+from sightrank.functions import digests
+from sightrank.functions.digests import first_64_bits, with_endings
 from sightrank.operators import generate as gen
 from sightrank.plans import generators as q
 
@@ -109,3 +110,17 @@ def test_rows_that_share_an_index_are_drawn_once(monkeypatch):
     names = gen._texts(7, "item", pa.array([3, 1, 3, 3, 1]), 4).to_pylist()
     assert names[0] == names[2] == names[3] != names[1] == names[4]
     assert drawn == [2] * 4
+
+
+@pytest.mark.parametrize("sizes", [(0, 3, 17, 3), (8, 8), (52, 5), (53, 60, 130), ()])
+def test_digests_of_texts_with_endings(sizes):
+    texts, endings = ["x" * size for size in sizes], [":1", ":23", ""]
+    found = [first_64_bits(messages).tolist() for messages in with_endings(pa.array(texts, "string"), endings)]
+    assert found == [[int(hashlib.md5((text + ending).encode()).hexdigest()[:16], 16) for text in texts] for ending in endings]
+
+
+def test_the_start_of_all_characters_of_a_text_is_laid_out_once(monkeypatch):
+    laid_out, padded = [], digests._padded
+    monkeypatch.setattr(digests, "_padded", lambda texts, width: laid_out.append(len(texts)) or padded(texts, width))
+    gen._texts(7, "item", pa.array(range(3000, 5000)), 100)
+    assert sum(laid_out) == 2000 + 100  # the texts, and the ending of each character
