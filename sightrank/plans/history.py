@@ -51,12 +51,17 @@ def _commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_COMMIT}, load string").parquet(folder)
 
 
-def current_days(spark: SparkSession, path: str) -> dict[date, str]:
-    """The load that wrote each day's current version; days without detections are left out."""
+def _day_versions(spark: SparkSession, path: str) -> dict[date, tuple[str, int]]:
+    """Each day's current version: the load that wrote it and its rows; days without detections are left out."""
     latest = _commits(spark, path).where(F.col(DAY).isNotNull()).groupBy(DAY).agg(
         F.max(F.struct("load", "day_rows")).alias("latest")).where("latest.day_rows > 0")
     # One row per day: a short list.
-    return {row[DAY]: row["latest"]["load"] for row in latest.collect()}
+    return {row[DAY]: tuple(row["latest"]) for row in latest.collect()}
+
+
+def current_days(spark: SparkSession, path: str) -> dict[date, str]:
+    """The load that wrote each day's current version; days without detections are left out."""
+    return {day: load for day, (load, _) in _day_versions(spark, path).items()}
 
 
 def _read_days(spark: SparkSession, path: str, loads: dict[date, str]) -> DataFrame:
@@ -80,18 +85,26 @@ def read_faulty(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/faulty").join(F.broadcast(done), "load", "left_semi").drop("load")
 
 
-def _changes(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
+def _changes(history: DataFrame, fresh: DataFrame) -> DataFrame:
     """Rows of ``fresh`` that are new to the history or replace a later report, with ``old_day``, where that stands.
 
     Only the key and order columns of the history are scanned, against the broadcast keys of the load.
     """
     order = [DETECTED_AT, CAMERA_ID, ITEM]
     keys = broadcast_if_small(fresh.select(*DETECTION_KEY))
-    old = read_history(spark, path).join(keys, DETECTION_KEY, "left_semi").select(
+    old = history.join(keys, DETECTION_KEY, "left_semi").select(
         *DETECTION_KEY, F.struct(*order).alias("old"), F.col(DAY).alias("old_day"))
     return fresh.join(old, DETECTION_KEY, "left").where(F.col("old").isNull() | (F.struct(*order) < F.col("old"))).drop("old")
 
 
+def _gains(changes: DataFrame) -> dict[date, int]:
+    """How many rows each day touched by ``changes`` gains, less those that leave it."""
+    moves = changes.select(F.inline(F.array(F.struct(F.col(DAY), F.lit(1).alias("gain")),
+                                            F.struct(F.col("old_day").alias(DAY), F.lit(-1).alias("gain")))))
+    # New detections leave no day.  Days touched by one load: a short list.
+    return dict(moves.where(F.col(DAY).isNotNull() | (F.col("gain") > 0)).groupBy(DAY).agg(F.sum("gain")).collect())
+
+
 def add_rows(spark: SparkSession, path: str, rows: DataFrame, start_ms: int = REPORTING_START_MS,
              end_ms: int = REPORTING_END_MS) -> list[date]:
     """Take the sources of ``rows`` that the history doesn't have yet; returns the days rewritten.
@@ -115,23 +128,24 @@ def add_rows(spark: SparkSession, path: str, rows: DataFrame, start_ms: int = RE
     rows.where(~sound).write.parquet(f"{path}/faulty/load={load}")
     fresh = dedup_detections(rows.where(sound)).withColumn(DAY, ms_to_day(DETECTED_AT))
     if last is None:
-        replaced, content = [], fresh
+        content = fresh
     else:
-        changes = _changes(spark, path, fresh.checkpoint()).checkpoint()
-        # Days touched by one load: a short list.
-        replaced = [row[0] for row in changes.select(F.explode(F.array(DAY, "old_day"))).distinct().collect() if row[0]]
-        before = current_days(spark, path)
-        kept = _read_days(spark, path, {day: before[day] for day in replaced if day in before}).join(
+        before = _day_versions(spark, path)
+        loads = {day: version for day, (version, _) in before.items()}
+        changes = _changes(_read_days(spark, path, loads), fresh.checkpoint()).checkpoint()
+        gains = _gains(changes)
+        kept = _read_days(spark, path, {day: loads[day] for day in gains if day in loads}).join(
             broadcast_if_small(changes.select(*DETECTION_KEY)), DETECTION_KEY, "left_anti")
         content = kept.select(*HISTORY_COLUMNS).unionByName(changes.select(*HISTORY_COLUMNS))
     # Rebalancing gives small days one file and splits large ones.
     content.hint("rebalance", DAY).sortWithinPartitions(DAY, *DETECTION_KEY).withColumn("load", F.lit(load)).write.mode(
         "append").partitionBy(DAY, "load").parquet(f"{path}/days")
 
-    counts = _rows_per_day(spark, path, load)
-    days = sorted(set(counts) | set(replaced))
-    commit(spark, path, load, sources, [(day, counts.get(day, 0)) for day in days])
-    return days
+    # A detection stands in the history once, so what the changes move gives the rows of a rewritten day.
+    counts = _rows_per_day(spark, path, load) if last is None else {
+        day: before.get(day, (None, 0))[1] + gain for day, gain in gains.items()}
+    commit(spark, path, load, sources, sorted(counts.items()))
+    return sorted(counts)
 
 
 def _rows_per_day(spark: SparkSession, path: str, load: str) -> dict[date, int]:

@@ -49,6 +49,17 @@ def test_a_load_rewrites_only_the_days_it_changes(spark, scratch):
     assert [r.detection_oid for r in q.read_history(spark, scratch, days[1], days[2]).collect()] == [2]
 
 
+def test_rows_of_rewritten_days_are_known_without_reading_them_again(spark, scratch, monkeypatch):
+    q.add_rows(spark, scratch, reports(spark, "detections", (1, 1, "car"), (2, 50, "car"), (3, 80, "bus"), (4, 81, "bus")))
+    monkeypatch.delattr(q, "_rows_per_day")
+    # 2 leaves its day empty, 3 moves within its day, 4 moves to an earlier one; 5 comes twice, and 6 has no item.
+    batch = reports(spark, "1", (2, 1, "car"), (3, 79, "bus"), (4, 30, "bus"), (5, 3, "cat"), (5, 3, "cat"), (6, 3, None))
+    assert [day.day for day in q.add_rows(spark, scratch, batch)] == [2, 3, 4, 5]
+    latest = q._commits(spark, scratch).where("source IS NULL AND load LIKE '00000001%'")
+    assert {r.detection_day.day: r.day_rows for r in latest.collect()} == {2: 3, 3: 1, 4: 0, 5: 1}
+    assert held(spark, scratch) == {1: ("02", "car"), 2: ("02", "car"), 3: ("05", "bus"), 4: ("03", "bus"), 5: ("02", "cat")}
+
+
 def test_a_stopped_load_is_invisible_and_done_again(spark, scratch, monkeypatch):
     q.add_rows(spark, scratch, reports(spark, "detections", (1, 1, "car"), (2, 50, "car")))
     before = held(spark, scratch)
