@@ -21,10 +21,10 @@ import argparse
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import ms_to_day
+from ..functions.columns import all_present, ms_to_day
 from ..operators.dedup import dedup_detections
 from ..operators.feed import valid_rows
 from ..operators.joins import broadcast_if_small
@@ -40,6 +40,7 @@ _TYPES = {ITEM: "string", DAY: "date"}  # all others are bigint
 # The source under which the detection table itself is taken in; feed batches go by their number.
 TABLE_SOURCE = "detections"
 
+_NUMBER = "__row"
 _COMMIT = "source string, detection_day date, day_rows bigint"
 
 
@@ -105,6 +106,15 @@ def _gains(changes: DataFrame) -> dict[date, int]:
     return dict(moves.where(F.col(DAY).isNotNull() | (F.col("gain") > 0)).groupBy(DAY).agg(F.sum("gain")).collect())
 
 
+def _sources_and_faulty_rows(rows: DataFrame, sound: Column) -> DataFrame:
+    """In one scan, each complete row that isn't ``sound`` and each source of ``rows``, the latter with all else null.
+
+    ``rows`` are numbered, so that equal faulty rows all stay.
+    """
+    faulty = all_present(DETECTION_COLUMNS) & ~sound
+    return rows.select("source", *[F.when(faulty, F.col(c)).alias(c) for c in rows.columns if c != "source"]).distinct()
+
+
 def add_rows(spark: SparkSession, path: str, rows: DataFrame, start_ms: int = REPORTING_START_MS,
              end_ms: int = REPORTING_END_MS) -> list[date]:
     """Take the sources of ``rows`` that the history doesn't have yet; returns the days rewritten.
@@ -116,17 +126,17 @@ def add_rows(spark: SparkSession, path: str, rows: DataFrame, start_ms: int = RE
     checkpoint_dir(spark)
     path = path.rstrip("/")
     done = _commits(spark, path)
-    rows = rows.join(broadcast_if_small(done.select("source").distinct()), "source", "left_anti")
-    sources = rows.select("source").distinct().checkpoint()
-    if sources.isEmpty():
+    rows = rows.withColumn(_NUMBER, F.monotonically_increasing_id()).join(
+        broadcast_if_small(done.select("source").distinct()), "source", "left_anti")
+    sound = (F.col(DETECTED_AT) >= start_ms) & (F.col(DETECTED_AT) < end_ms)
+    found = _sources_and_faulty_rows(rows, sound).checkpoint()
+    if found.isEmpty():
         return []
     last = done.agg(F.max("load")).first()[0]
     load = f"{int(last.split('-')[0]) + 1 if last else 0:08d}-{uuid.uuid4().hex[:8]}"
 
-    rows = valid_rows(rows)
-    sound = (F.col(DETECTED_AT) >= start_ms) & (F.col(DETECTED_AT) < end_ms)
-    rows.where(~sound).write.parquet(f"{path}/faulty/load={load}")
-    fresh = dedup_detections(rows.where(sound)).withColumn(DAY, ms_to_day(DETECTED_AT))
+    valid_rows(found).drop(_NUMBER).write.parquet(f"{path}/faulty/load={load}")
+    fresh = dedup_detections(valid_rows(rows).where(sound)).withColumn(DAY, ms_to_day(DETECTED_AT))
     if last is None:
         content = fresh
     else:
@@ -144,7 +154,7 @@ def add_rows(spark: SparkSession, path: str, rows: DataFrame, start_ms: int = RE
     # A detection stands in the history once, so what the changes move gives the rows of a rewritten day.
     counts = _rows_per_day(spark, path, load) if last is None else {
         day: before.get(day, (None, 0))[1] + gain for day, gain in gains.items()}
-    commit(spark, path, load, sources, sorted(counts.items()))
+    commit(spark, path, load, found.select("source").distinct(), sorted(counts.items()))
     return sorted(counts)
 
 

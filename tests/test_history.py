@@ -60,6 +60,21 @@ def test_rows_of_rewritten_days_are_known_without_reading_them_again(spark, scra
     assert held(spark, scratch) == {1: ("02", "car"), 2: ("02", "car"), 3: ("05", "bus"), 4: ("03", "bus"), 5: ("02", "cat")}
 
 
+def test_sources_and_faulty_rows_are_found_in_one_scan(spark, scratch):
+    # Made-up reports: one with a faulty clock comes twice, another has no item, and nothing of source 3 is complete.
+    rows = reports(spark, "1", (1, 1, "car"), (2, -9, "cat"), (2, -9, "cat"), (3, -9, None), (4, 2, "car")).unionByName(
+        reports(spark, "2", (5, 1, "car"))).unionByName(reports(spark, "3", (6, 1, None)))
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    found = q._sources_and_faulty_rows(numbered, F.col("timestamp_detected") >= START)
+    assert sorted((r.source, r.detection_oid or 0) for r in found.collect()) == [("1", 0), ("1", 2), ("1", 2), ("2", 0), ("3", 0)]
+
+    assert [day.day for day in q.add_rows(spark, scratch, rows)] == [2]
+    assert sorted(q.read_faulty(spark, scratch).columns) == sorted(rows.columns)
+    assert [r.detection_oid for r in q.read_faulty(spark, scratch).collect()] == [2, 2]
+    assert {r.source for r in q._commits(spark, scratch).where("source IS NOT NULL").collect()} == {"1", "2", "3"}
+    assert q.add_rows(spark, scratch, rows) == [] and q._commits(spark, scratch).select("load").distinct().count() == 1
+
+
 def test_a_stopped_load_is_invisible_and_done_again(spark, scratch, monkeypatch):
     q.add_rows(spark, scratch, reports(spark, "detections", (1, 1, "car"), (2, 50, "car")))
     before = held(spark, scratch)
